@@ -64,7 +64,8 @@ def clean_actions(
     """
     lists = lists or exclusions(actions, cfg, as_of)
     kept = drop_keys(actions, lists.users.select("user_id"), "user_id", cfg.broadcast_max_rows)
-    return drop_keys(kept, lists.skus.select("sku_id"), "sku_id", cfg.broadcast_max_rows)
+    kept = drop_keys(kept, lists.skus.select("sku_id"), "sku_id", cfg.broadcast_max_rows)
+    return kept.select(*actions.columns)
 
 
 def cleaning_exclusions(actions: DataFrame, cfg: FeatureConfig = DEFAULT, as_of: dt.date | None = None) -> DataFrame:

@@ -1,0 +1,29 @@
+"""Reference SQL for the operators' default jobs, used to test them.
+
+Each ``sql/<query>.sql`` file states in plain (DuckDB-dialect) SQL what the job of
+the same name returns, over views named ``actions``, ``users``, ``products`` and
+``comments``. Where the Spark operator is a rewrite (cleaning by anti join,
+newcomer flags by first-seen date, gaps by one conditional aggregate), the SQL
+keeps the literal set or join form, so that comparing the two tests the rewrite.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql(name: str) -> str | None:
+    path = os.path.join(SQL_DIR, f"{name}.sql")
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as f:
+        text = f.read()
+    with open(os.path.join(SQL_DIR, "_feature_events.sql"), encoding="utf-8") as f:
+        events = f.read().strip()
+    return text.replace("{feature_events}", events)
+
+
+def reference_names() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))
