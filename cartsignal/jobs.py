@@ -9,12 +9,14 @@ and summation orders.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartsignal import operators as ops
 from cartsignal.config import DEFAULT, FEATURE_WINDOW, LABEL_WINDOW, SUB_WINDOW, DateWindow, FeatureConfig
-from cartsignal.functions import round_doubles
+from cartsignal.functions import round_doubles, ts_lit
 from cartsignal.session import apply_job_conf
 from cartsignal.sources import Tables, load_tables, valid_actions
 
@@ -230,3 +232,196 @@ def user_breadth_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_items_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.heavy_items_approx(window_events(spark, folder))
+
+
+# Feature tables and training sets --------------------------------------------
+
+def _prepared(spark: SparkSession, folder: str):
+    from cartsignal.plans.feature_tables import prepare_window
+
+    t = tables(spark, folder)
+    return t, prepare_window(t, FEATURE_WINDOW, DEFAULT, SUB_WINDOW)
+
+
+def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.feature_tables import user_feature_table as build
+
+    t, w = _prepared(spark, folder)
+    return _out(build(w, t.users))
+
+
+def sku_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.feature_tables import sku_feature_table as build
+
+    t, w = _prepared(spark, folder)
+    return _out(build(w, t.products, t.comments))
+
+
+def pair_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.feature_tables import pair_feature_table as build
+
+    _, w = _prepared(spark, folder)
+    return _out(build(w))
+
+
+def pair_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.training import pair_training_set as build
+
+    return _out(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+
+
+def user_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.training import user_training_set as build
+
+    return _out(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+
+
+# Models ----------------------------------------------------------------------
+
+# The scoring job trains on the window that ends where the default feature window's
+# labels would start being unknown: features [2016-03-05, 2016-04-06), labels
+# [2016-04-06, 2016-04-11); it then scores the candidates of [2016-03-10, 2016-04-11).
+TRAIN_FEATURE_WINDOW = DateWindow(dt.date(2016, 3, 5), dt.date(2016, 4, 6))
+TRAIN_LABEL_WINDOW = DateWindow(dt.date(2016, 4, 6), dt.date(2016, 4, 11))
+
+
+def pair_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.model import train_purchase_model
+    from cartsignal.plans.training import pair_training_set as build
+
+    model = train_purchase_model(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+    return _out(model.coefficients(spark))
+
+
+def user_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.model import train_purchase_model
+    from cartsignal.plans.training import user_training_set as build
+
+    model = train_purchase_model(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+    return _out(model.coefficients(spark))
+
+
+def purchase_prediction_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted buyer pairs of the default feature window, with their probability
+    and the user model's probability for the same user."""
+    from cartsignal.plans.feature_tables import prepare_window
+    from cartsignal.plans.model import train_purchase_model
+    from cartsignal.plans.training import candidate_features, pair_training_set, user_training_set
+    from cartsignal.plans.feature_tables import user_feature_table as user_table
+
+    t = tables(spark, folder)
+    pair_model = train_purchase_model(pair_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW))
+    user_model = train_purchase_model(user_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW))
+    w = prepare_window(t, FEATURE_WINDOW)
+    pairs = pair_model.score(candidate_features(w, t)).where(F.col("predicted") == 1)
+    users = user_model.score(user_table(w, t.users)).select(
+        "user_id", F.col("probability").alias("user_probability")
+    )
+    return _out(pairs.join(users, "user_id", "left").select("user_id", "sku_id", "probability", "user_probability"))
+
+
+def model_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal.plans.model import cross_validate
+    from cartsignal.plans.training import pair_training_set as build
+
+    return _out(cross_validate(spark, build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW)))
+
+
+def prediction_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores a simple rule against the labels: a pair is predicted to buy when it
+    added a target-category SKU to the cart in the last three days of the feature
+    window and did not order it in the window."""
+    from cartsignal.plans.model import evaluate_predictions
+
+    t = tables(spark, folder)
+    events = window_events(spark, folder, as_of=FEATURE_WINDOW.end)
+    recent = F.col("time") >= ts_lit(FEATURE_WINDOW.end - dt.timedelta(days=3))
+    target = F.col("cate") == DEFAULT.target_cate
+    pairs = events.where(target).groupBy("user_id", "sku_id").agg(
+        F.count_if(recent & (F.col("type") == 2)).alias("recent_carts"), F.count_if(F.col("type") == 4).alias("orders")
+    )
+    predicted = pairs.where((F.col("recent_carts") > 0) & (F.col("orders") == 0))
+    label_events = ops.action_window(cleaned(t, as_of=FEATURE_WINDOW.end), LABEL_WINDOW.start, LABEL_WINDOW.end)
+    return _out(evaluate_predictions(predicted, ops.purchase_labels(label_events, t.products)))
+
+
+# Streams ---------------------------------------------------------------------
+# Each job streams every actions file of the folder (available-now trigger) into a
+# new folder under the shared checkpoint folder, then returns the resulting table.
+
+def _log_source(folder: str) -> str:
+    return os.path.join(folder, "actions*.parquet")
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from cartsignal.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def stream_ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+
+    apply_job_conf(spark)
+    root = _stream_root(spark, "stream-ingest")
+    table, quarantine = st.StreamPaths.under(root, "actions"), st.StreamPaths.under(root, "quarantine")
+    st.run_until_caught_up(st.stream_ingest_actions(spark, _log_source(folder), table, quarantine))
+    return spark.read.parquet(table.output).select(
+        "user_id", "sku_id", "time", "model_id", "type", "cate", "brand", F.col("dt").cast("date").alias("dt")
+    )
+
+
+def _running(spark, folder, name, start, keys, view=None):
+    from cartsignal import streaming as st
+
+    apply_job_conf(spark)
+    paths = st.StreamPaths.under(_stream_root(spark, name), name)
+    st.run_until_caught_up([start(paths)])
+    latest = st.read_latest(spark, paths.output, keys)
+    return view(latest) if view else latest
+
+
+def stream_pair_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+
+    return _running(spark, folder, "stream-pair-counts", lambda p: st.stream_pair_action_counts(spark, _log_source(folder), p), ["user_id", "sku_id"])
+
+
+def stream_user_action_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+    from cartsignal.streaming.log_stream import user_mix_view
+
+    return _out(_running(spark, folder, "stream-user-mix", lambda p: st.stream_user_action_mix(spark, _log_source(folder), p), ["user_id"], user_mix_view))
+
+
+def stream_sku_action_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+    from cartsignal.streaming.log_stream import sku_mix_view
+
+    return _running(spark, folder, "stream-sku-mix", lambda p: st.stream_sku_action_mix(spark, _log_source(folder), p), ["sku_id"], sku_mix_view)
+
+
+def stream_purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+
+    products = tables(spark, folder).products
+    return _running(spark, folder, "stream-labels", lambda p: st.stream_purchase_labels(spark, _log_source(folder), products, p), ["user_id", "sku_id"])
+
+
+def stream_user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+
+    return _running(spark, folder, "stream-first-last", lambda p: st.stream_user_first_last_seen(spark, _log_source(folder), p), ["user_id"])
+
+
+def stream_user_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+
+    return _running(spark, folder, "stream-daily", lambda p: st.stream_user_daily_counts(spark, _log_source(folder), p), ["user_id", "dt"])
+
+
+def stream_heavy_nonbuyers(spark: SparkSession, folder: str) -> DataFrame:
+    from cartsignal import streaming as st
+    from cartsignal.streaming.log_stream import heavy_nonbuyers_view
+
+    return _running(spark, folder, "stream-heavy", lambda p: st.stream_heavy_nonbuyers(spark, _log_source(folder), p), ["kind", "id"], heavy_nonbuyers_view)

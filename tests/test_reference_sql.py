@@ -6,7 +6,7 @@ import os
 import pytest
 
 from cartsignal import jobs
-from cartsignal.operators.reference_sql import reference_names, reference_sql
+from cartsignal.reference_sql import reference_names, reference_sql
 from conftest import duck_views
 from frames import assert_same_rows
 
