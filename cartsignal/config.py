@@ -6,7 +6,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class DateWindow:
     """A half-open date window ``[start, end)``; both bounds are midnights."""
 

@@ -425,3 +425,15 @@ def stream_heavy_nonbuyers(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.streaming.log_stream import heavy_nonbuyers_view
 
     return _running(spark, folder, "stream-heavy", lambda p: st.stream_heavy_nonbuyers(spark, _log_source(folder), p), ["kind", "id"], heavy_nonbuyers_view)
+
+
+# Feature store -----------------------------------------------------------------
+
+def store_window_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the default window's three feature tables in a new store under the
+    shared folder and reports the stored row counts."""
+    from cartsignal.plans.store import store_window_features as store
+    from cartsignal.session import scratch_path
+
+    t = tables(spark, folder)
+    return store(spark, t, os.path.join(scratch_path(spark, "feature-store"), "store"), FEATURE_WINDOW)
