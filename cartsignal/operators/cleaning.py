@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import DEFAULT, ORDER, FeatureConfig
 from cartsignal.functions import in_window, ts_lit
-from cartsignal.operators.joins import drop_keys
 
 
 @dataclass
@@ -24,31 +24,37 @@ class Exclusions:
 
     users: DataFrame  # user_id, events, orders, first_time
     skus: DataFrame  # sku_id, events, orders, first_time
+    both: DataFrame  # both lists in one table, told apart by ``by_sku``
 
 
 def _counted_rows(actions: DataFrame, as_of: dt.date | None) -> DataFrame:
     return actions if as_of is None else actions.where(F.col("time") < ts_lit(as_of))
 
 
-def _key_stats(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(
+def exclusions(actions: DataFrame, cfg: FeatureConfig = DEFAULT, as_of: dt.date | None = None) -> Exclusions:
+    """Both exclusion lists, computed independently from the same rows (those before
+    ``as_of``, or the whole log), in one scan: a grouping-sets aggregate by user and
+    by SKU, combined map-side before its single shuffle."""
+    rows = _counted_rows(actions, as_of)
+    stats = rows.groupingSets([["user_id"], ["sku_id"]], "user_id", "sku_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("type") == ORDER).alias("orders"),
         F.min("time").alias("first_time"),
+        F.grouping("user_id").alias("by_sku"),
     )
-
-
-def exclusions(actions: DataFrame, cfg: FeatureConfig = DEFAULT, as_of: dt.date | None = None) -> Exclusions:
-    """Both exclusion lists, computed independently from the same rows (those before
-    ``as_of``, or the whole log). Each is one partially aggregated shuffle."""
-    rows = _counted_rows(actions, as_of)
-    users = _key_stats(rows, "user_id").where(
-        (F.col("events") >= cfg.user_threshold)
-        & (F.col("orders") == 0)
-        & (F.col("first_time") < ts_lit(cfg.new_user_date))
+    removed = stats.where(
+        (F.col("orders") == 0)
+        & F.when(
+            F.col("by_sku") == 0,
+            (F.col("events") >= cfg.user_threshold) & (F.col("first_time") < ts_lit(cfg.new_user_date)),
+        ).otherwise(F.col("events") >= cfg.sku_threshold)
+    )
+    cols = ["events", "orders", "first_time"]
+    return Exclusions(
+        removed.where(F.col("by_sku") == 0).select("user_id", *cols),
+        removed.where(F.col("by_sku") == 1).select("sku_id", *cols),
+        removed,
     )
-    skus = _key_stats(rows, "sku_id").where((F.col("events") >= cfg.sku_threshold) & (F.col("orders") == 0))
-    return Exclusions(users, skus)
 
 
 def clean_actions(
@@ -59,12 +65,18 @@ def clean_actions(
 ) -> DataFrame:
     """Every row (any time) whose user and SKU are not excluded; repeats are kept.
 
-    The exclusion lists are counted first; each is broadcast when it fits
-    ``cfg.broadcast_max_rows``, so the log itself is never shuffled for cleaning.
+    The two lists are materialised and counted together; each is broadcast when it
+    fits ``cfg.broadcast_max_rows`` (so the log itself is never shuffled for
+    cleaning) and joined by a shuffle otherwise.
     """
     lists = lists or exclusions(actions, cfg, as_of)
-    kept = drop_keys(actions, lists.users.select("user_id"), "user_id", cfg.broadcast_max_rows)
-    kept = drop_keys(kept, lists.skus.select("sku_id"), "sku_id", cfg.broadcast_max_rows)
+    both = lists.both.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = both.agg(F.count_if(F.col("by_sku") == 0).alias("u"), F.count_if(F.col("by_sku") == 1).alias("s")).first()
+    users = both.where(F.col("by_sku") == 0).select("user_id")
+    skus = both.where(F.col("by_sku") == 1).select("sku_id")
+    users = F.broadcast(users) if sizes["u"] <= cfg.broadcast_max_rows else users
+    skus = F.broadcast(skus) if sizes["s"] <= cfg.broadcast_max_rows else skus
+    kept = actions.join(users, "user_id", "left_anti").join(skus, "sku_id", "left_anti")
     return kept.select(*actions.columns)
 
 

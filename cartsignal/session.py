@@ -21,7 +21,9 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cartsignal") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "cartsignal", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -30,6 +32,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carts
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -53,17 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder under the system
     temp directory, which is then recorded in the session.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="cartsignal-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        path = tempfile.mkdtemp(prefix="cartsignal-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
