@@ -95,7 +95,7 @@ def sku_decayed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recency(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.recency(_decayed(spark, folder)))
+    return _out(ops.recency(ops.pair_summary(window_events(spark, folder)), FEATURE_WINDOW.end))
 
 
 # Per user --------------------------------------------------------------------
@@ -113,19 +113,19 @@ def user_action_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_category_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.user_category_mix(window_events(spark, folder)))
+    return _out(ops.user_category_mix(ops.pair_summary(window_events(spark, folder))))
 
 
 def user_hour_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.user_hour_shares(window_events(spark, folder)))
+    return _out(ops.user_hour_shares(ops.user_time_profile(window_events(spark, folder))))
 
 
 def user_weekday_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.user_weekday_shares(window_events(spark, folder)))
+    return _out(ops.user_weekday_shares(ops.user_time_profile(window_events(spark, folder))))
 
 
 def user_peak_days(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.user_peak_days(window_events(spark, folder), FEATURE_WINDOW.end)
+    return ops.user_peak_days(ops.pair_days(window_events(spark, folder)), FEATURE_WINDOW.end)
 
 
 def user_order_timing(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,7 @@ def sku_action_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.sku_conversion(window_events(spark, folder)))
+    return _out(ops.sku_conversion(ops.pair_summary(window_events(spark, folder))))
 
 
 def sku_audience_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,7 @@ def sku_audience_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_peak_day(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.sku_peak_day(window_events(spark, folder), FEATURE_WINDOW.end)
+    return ops.sku_peak_day(ops.pair_days(window_events(spark, folder)), FEATURE_WINDOW.end)
 
 
 def sku_review_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,17 +167,17 @@ def sku_review_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # Per pair --------------------------------------------------------------------
 
 def active_days(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.active_days(window_events(spark, folder))
+    return ops.active_days(ops.pair_days(window_events(spark, folder)))
 
 
 def pair_vs_sku_mean(spark: SparkSession, folder: str) -> DataFrame:
     events = window_events(spark, folder)
-    base = ops.pair_base_counts(events)
+    base = ops.pair_summary(events)
     return _out(ops.pair_vs_sku_mean(base, ops.sku_audience_stats(base)))
 
 
 def pair_vs_user_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.pair_vs_user_mean(ops.pair_base_counts(window_events(spark, folder))))
+    return _out(ops.pair_vs_user_mean(ops.pair_summary(window_events(spark, folder))))
 
 
 def pair_share_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,19 +189,19 @@ def repeat_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.order_gaps(window_events(spark, folder)))
+    return _out(ops.order_gaps(ops.pair_summary(window_events(spark, folder))))
 
 
 def cart_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.cart_gaps(window_events(spark, folder)))
+    return _out(ops.cart_gaps(ops.pair_summary(window_events(spark, folder))))
 
 
 def click_module_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.click_module_shares(window_events(spark, folder)))
+    return _out(ops.click_module_shares(ops.pair_summary(window_events(spark, folder))))
 
 
 def newcomer_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.newcomer_flags(window_events(spark, folder), FEATURE_WINDOW.end)
+    return ops.newcomer_flags(ops.pair_summary(window_events(spark, folder)), FEATURE_WINDOW.end)
 
 
 # Labels and candidates -------------------------------------------------------

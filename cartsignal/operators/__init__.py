@@ -9,32 +9,44 @@ from cartsignal.operators.approx import (
 from cartsignal.operators.cleaning import Exclusions, action_window, clean_actions, cleaning_exclusions, exclusions
 from cartsignal.operators.counts import (
     click_module_shares,
+    click_share_columns,
     pair_action_counts,
-    pair_base_counts,
+    pair_summary,
     pair_counts_trailing_windows,
     sku_action_mix,
     sku_conversion,
     user_action_mix,
     user_category_mix,
     user_hour_shares,
+    user_time_profile,
     user_weekday_shares,
 )
 from cartsignal.operators.decay import (
     decayed_events,
     pair_decayed_counts,
     recency,
+    recency_columns,
+    rollup_decayed,
+    sku_last_seen,
     sku_decayed_counts,
     user_decayed_counts,
 )
 from cartsignal.operators.labels import candidate_pairs, purchase_labels
 from cartsignal.operators.pairs import (
     active_days,
+    CART_GAP_TYPES,
+    ORDER_GAP_TYPES,
     cart_gaps,
+    gap_columns,
+    newcomer_columns,
     newcomer_flags,
     order_gaps,
+    pair_days,
     pair_share_rank,
     pair_vs_sku_mean,
     pair_vs_user_mean,
+    share_rank_columns,
+    vs_user_mean_columns,
     repeat_orders,
 )
 from cartsignal.operators.quality import action_log_quality, sku_category_conflicts

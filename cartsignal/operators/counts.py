@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, ADD_CART, BROWSE, CLICK, DEFAULT, FAVOURITE, ORDER, FeatureConfig
@@ -19,15 +19,28 @@ CONVERSIONS = (("browsing", BROWSE), ("addcart", ADD_CART), ("favor", FAVOURITE)
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
-def pair_base_counts(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """Per pair: ``action_i`` over all events and ``target_action_i`` over target-category
-    events. The shared base of every pair-count feature."""
+FUNNEL_TYPES = (BROWSE, ADD_CART, ORDER, FAVOURITE, CLICK)
+
+
+def pair_summary(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """One aggregate per pair that most pair, user and SKU features derive from:
+    ``action_i`` (all events), ``target_action_i`` and ``target_events`` (target
+    category), ``click_m{k}`` (clicks on the k-th listed module), ``first_t{t}`` /
+    ``last_t{t}`` (earliest and latest time of each funnel type) and
+    ``first_time`` / ``last_time``.
+
+    Callers that need a few columns get a narrow aggregate through column pruning;
+    the feature tables persist it whole and derive everything from one pass.
+    """
+    target = F.col("cate") == cfg.target_cate
     aggs = [F.count_if(F.col("type") == i).alias(f"action_{i}") for i in ACTION_TYPES]
-    aggs += [
-        F.count_if((F.col("type") == i) & (F.col("cate") == cfg.target_cate)).alias(f"target_action_{i}")
-        for i in ACTION_TYPES
-    ]
-    aggs.append(F.count_if(F.col("cate") == cfg.target_cate).alias("target_events"))
+    aggs += [F.count_if((F.col("type") == i) & target).alias(f"target_action_{i}") for i in ACTION_TYPES]
+    aggs.append(F.count_if(target).alias("target_events"))
+    aggs += [F.count_if((F.col("type") == CLICK) & (F.col("model_id") == m)).alias(f"click_m{k}") for k, m in enumerate(cfg.click_modules)]
+    for t in FUNNEL_TYPES:
+        at = F.when(F.col("type") == t, F.col("time"))
+        aggs += [F.min(at).alias(f"first_t{t}"), F.max(at).alias(f"last_t{t}")]
+    aggs += [F.min("time").alias("first_time"), F.max("time").alias("last_time")]
     return events.groupBy(*PAIR).agg(*aggs)
 
 
@@ -62,11 +75,13 @@ def user_action_mix(pair_counts: DataFrame) -> DataFrame:
     return _mix(_rollup(pair_counts, "user_id", "user"), "user_id", "user")
 
 
-def user_category_mix(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """As :func:`user_action_mix` over target-category events only (suffix ``_cate``)."""
-    target = events.where(F.col("cate") == cfg.target_cate)
-    counts = target.groupBy("user_id").agg(
-        *[F.count_if(F.col("type") == i).alias(f"user_action_{i}_cate") for i in ACTION_TYPES]
+def user_category_mix(summary: DataFrame) -> DataFrame:
+    """As :func:`user_action_mix` over target-category events only (suffix ``_cate``);
+    users without such events are absent. Rolled up from :func:`pair_summary`."""
+    counts = (
+        summary.where(F.col("target_events") > 0)
+        .groupBy("user_id")
+        .agg(*[F.sum(f"target_action_{i}").alias(f"user_action_{i}_cate") for i in ACTION_TYPES])
     )
     return _mix(counts, "user_id", "user", "_cate")
 
@@ -77,33 +92,41 @@ def sku_action_mix(pair_counts: DataFrame) -> DataFrame:
     return _mix(_rollup(pair_counts, "sku_id", "product"), "sku_id", "product", conversions=False)
 
 
-def sku_conversion(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """Per target-category SKU: orders over browses, carts, favourites and clicks."""
-    target = events.where(F.col("cate") == cfg.target_cate)
-    counts = target.groupBy("sku_id").agg(*[F.count_if(F.col("type") == i).alias(f"n{i}") for i in ACTION_TYPES])
+def sku_conversion(summary: DataFrame) -> DataFrame:
+    """Per target-category SKU: orders over browses, carts, favourites and clicks,
+    rolled up from :func:`pair_summary`."""
+    counts = (
+        summary.where(F.col("target_events") > 0)
+        .groupBy("sku_id")
+        .agg(*[F.sum(f"target_action_{i}").alias(f"n{i}") for i in ACTION_TYPES])
+    )
     return counts.select(
         "sku_id", *[conversion_ratio(f"n{ORDER}", f"n{t}").alias(f"product_o2{name}") for name, t in CONVERSIONS]
     )
 
 
-def user_hour_shares(events: DataFrame) -> DataFrame:
-    """Per user: share of events in each hour of the day."""
-    hour = F.hour("time")
-    counts = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(hour == h).alias(f"h{h}") for h in range(24)]
+def user_time_profile(events: DataFrame) -> DataFrame:
+    """Per user: event count, events per hour of day (``h0`` … ``h23``) and per
+    weekday (``d0`` = Monday … ``d6``), in one aggregate."""
+    hour, wd = F.hour("time"), F.weekday("time")
+    return events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(hour == h).alias(f"h{h}") for h in range(24)],
+        *[F.count_if(wd == d).alias(f"d{d}") for d in range(7)],
     )
-    return counts.select("user_id", *[(F.col(f"h{h}") / F.col("n")).alias(f"hour_{h:02d}_ratio") for h in range(24)])
 
 
-def user_weekday_shares(events: DataFrame) -> DataFrame:
-    """Per user: share of events on each weekday (Monday first), on workdays and at weekends."""
-    wd = F.weekday("time")  # 0 = Monday
-    counts = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(wd == d).alias(f"d{d}") for d in range(7)]
-    )
+def user_hour_shares(profile: DataFrame) -> DataFrame:
+    """Per user: share of events in each hour of the day (from :func:`user_time_profile`)."""
+    return profile.select("user_id", *[(F.col(f"h{h}") / F.col("n")).alias(f"hour_{h:02d}_ratio") for h in range(24)])
+
+
+def user_weekday_shares(profile: DataFrame) -> DataFrame:
+    """Per user: share of events on each weekday (Monday first), on workdays and at
+    weekends (from :func:`user_time_profile`)."""
     shares = [(F.col(f"d{d}") / F.col("n")).alias(f"weekday_{name}_ratio") for d, name in enumerate(WEEKDAYS)]
     workdays = sum((F.col(f"d{d}") for d in range(1, 5)), F.col("d0"))
-    return counts.select(
+    return profile.select(
         "user_id",
         *shares,
         (workdays / F.col("n")).alias("weekday_ratio"),
@@ -111,22 +134,23 @@ def user_weekday_shares(events: DataFrame) -> DataFrame:
     )
 
 
-def click_module_shares(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """Per pair with clicks: share of clicks on each listed module, on other or missing
-    modules, and the click count. One pass over the clicks."""
-    clicks = events.where(F.col("type") == CLICK)
+def click_share_columns(cfg: FeatureConfig = DEFAULT) -> list[Column]:
+    """Over :func:`pair_summary` rows: share of clicks on each listed module, on other
+    or missing modules (NULL without clicks), and the click count."""
     mods = cfg.click_modules
-    counts = clicks.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("modelid_all"),
-        *[F.count_if(F.col("model_id") == m).alias(f"m{k}") for k, m in enumerate(mods)],
-    )
-    listed = sum((F.col(f"m{k}") for k in range(1, len(mods))), F.col("m0"))
-    return counts.select(
-        *PAIR,
-        *[(F.col(f"m{k}") / F.col("modelid_all")).alias(f"modelid_{m}") for k, m in enumerate(mods)],
-        ((F.col("modelid_all") - listed) / F.col("modelid_all")).alias("modelid_other"),
-        "modelid_all",
-    )
+    clicks = F.col(f"action_{CLICK}")
+    listed = sum((F.col(f"click_m{k}") for k in range(1, len(mods))), F.col("click_m0"))
+    return [
+        *[F.when(clicks > 0, F.col(f"click_m{k}") / clicks).alias(f"modelid_{m}") for k, m in enumerate(mods)],
+        F.when(clicks > 0, (clicks - listed) / clicks).alias("modelid_other"),
+        clicks.alias("modelid_all"),
+    ]
+
+
+def click_module_shares(summary: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """Per pair with clicks: share of clicks on each listed module, on other or missing
+    modules, and the click count (from :func:`pair_summary`)."""
+    return summary.where(F.col(f"action_{CLICK}") > 0).select(*PAIR, *click_share_columns(cfg))
 
 
 def pair_counts_trailing_windows(events: DataFrame, end: dt.date, lengths: tuple[int, ...] = (1, 3, 7, 30)) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, DEFAULT, FeatureConfig
@@ -53,18 +53,31 @@ def sku_decayed_counts(decayed: DataFrame, sub_start: dt.date, sub_end: dt.date)
     return _decayed_sums(decayed, ["sku_id"], sub_start, sub_end)
 
 
-def recency(decayed: DataFrame) -> DataFrame:
-    """Per pair: days since its last event, its user's last event and its SKU's last event.
+def rollup_decayed(pair_sums: DataFrame, key: str) -> DataFrame:
+    """User or SKU decayed sums from the pair sums of the same sub-window."""
+    return pair_sums.groupBy(key).agg(*[F.sum(w).alias(w) for w in WEIGHTS])
+
+
+def recency_columns(end: dt.date) -> list[Column]:
+    """Over :func:`pair_summary` rows: days from the pair's and the user's last event
+    to ``end`` (the user minimum is a window over the user's pairs)."""
+    days = fractional_days(F.col("last_time"), ts_lit(end))
+    return [days.alias("days_togo"), F.min(days).over(Window.partitionBy("user_id")).alias("days_togo_user")]
+
+
+def sku_last_seen(summary: DataFrame, end: dt.date) -> DataFrame:
+    """Per SKU: days from its last event (any user) to ``end``."""
+    return summary.groupBy("sku_id").agg(F.min(fractional_days(F.col("last_time"), ts_lit(end))).alias("days_togo_product"))
+
+
+def recency(summary: DataFrame, end: dt.date) -> DataFrame:
+    """Per pair: days since its last event, its user's last event and its SKU's last
+    event, before ``end`` (from the latest times of :func:`pair_summary`).
 
     The user minimum is a window over the user's pairs (bounded by the catalogue);
     the SKU minimum is aggregated per SKU and joined back, because one SKU can have
     a huge audience and must not land in a single window partition.
     """
-    pairs = decayed.groupBy(*PAIR).agg(F.min("days_togo").alias("days_togo"))
-    skus = pairs.groupBy("sku_id").agg(F.min("days_togo").alias("days_togo_product"))
-    by_user = Window.partitionBy("user_id")
-    return (
-        pairs.withColumn("days_togo_user", F.min("days_togo").over(by_user))
-        .join(skus, "sku_id")
-        .select(*PAIR, "days_togo", "days_togo_user", "days_togo_product")
+    return summary.select(*PAIR, *recency_columns(end)).join(sku_last_seen(summary, end), "sku_id").select(
+        *PAIR, "days_togo", "days_togo_user", "days_togo_product"
     )

@@ -22,13 +22,19 @@ def _by_user() -> Window:
     return Window.partitionBy("user_id")
 
 
-def active_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+def pair_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """Per (pair, calendar day): events and whether any is in the target category.
+    The base of active days and peak days."""
+    return events.groupBy(*PAIR, F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max((F.col("cate") == cfg.target_cate).cast("int")).alias("is_target")
+    )
+
+
+def active_days(days: DataFrame) -> DataFrame:
     """Distinct active dates of the pair, of its user, and of its user in the target
-    category; only users with a target-category event are kept."""
-    target = (F.col("cate") == cfg.target_cate).cast("int")
-    pair_days = events.groupBy(*PAIR, F.to_date("time").alias("day")).agg(F.max(target).alias("is_target"))
-    per_pair = pair_days.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("ui_active_days"))
-    user_days = pair_days.groupBy("user_id", "day").agg(F.max("is_target").alias("is_target"))
+    category; only users with a target-category event are kept (from :func:`pair_days`)."""
+    per_pair = days.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("ui_active_days"))
+    user_days = days.groupBy("user_id", "day").agg(F.max("is_target").alias("is_target"))
     per_user = user_days.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_active_days"), F.sum("is_target").cast("bigint").alias("user_cate_active_days")
     ).where(F.col("user_cate_active_days") > 0)
@@ -37,7 +43,7 @@ def active_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
 
 def pair_vs_sku_mean(base: DataFrame, audience: DataFrame) -> DataFrame:
     """Per target-category pair: its target-category counts minus the SKU's mean per
-    user. ``base`` is :func:`pair_base_counts`, ``audience`` is :func:`sku_audience_stats`."""
+    user. ``base`` is :func:`pair_summary`, ``audience`` is :func:`sku_audience_stats`."""
     means = audience.select("sku_id", *[f"product_action_{i}_avg" for i in ACTION_TYPES])
     return base.where(F.col("target_events") > 0).join(means, "sku_id").select(
         *PAIR,
@@ -48,39 +54,47 @@ def pair_vs_sku_mean(base: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
+def vs_user_mean_columns() -> list[Column]:
+    """Counts minus, and divided by, the user's mean over all the user's pairs (all
+    categories); NULL for pairs without a target-category event."""
+    target = F.col("target_events") > 0
+    cols = []
+    for i in ACTION_TYPES:
+        m = F.avg(f"action_{i}").over(_by_user())
+        cols.append(F.when(target, F.col(f"action_{i}") - m).alias(f"ui_action_{i}_normal_user"))
+    for i in ACTION_TYPES:
+        m = F.avg(f"action_{i}").over(_by_user())
+        cols.append(F.when(target & (m != 0), F.col(f"action_{i}") / m).alias(f"ui_action_{i}_normal_ratio_user"))
+    return cols
+
+
 def pair_vs_user_mean(base: DataFrame) -> DataFrame:
     """Per target-category pair: its counts minus, and divided by, the user's mean
-    over all of the user's pairs (all categories)."""
-    means = base.select(
-        *PAIR, "target_events", *[f"action_{i}" for i in ACTION_TYPES],
-        *[F.avg(f"action_{i}").over(_by_user()).alias(f"m{i}") for i in ACTION_TYPES],
-    ).where(F.col("target_events") > 0)
-    return means.select(
-        *PAIR,
-        *[(F.col(f"action_{i}") - F.col(f"m{i}")).alias(f"ui_action_{i}_normal_user") for i in ACTION_TYPES],
-        *[F.when(F.col(f"m{i}") != 0, F.col(f"action_{i}") / F.col(f"m{i}")).alias(f"ui_action_{i}_normal_ratio_user") for i in ACTION_TYPES],
-    )
+    over all of the user's pairs (all categories). ``base`` is :func:`pair_summary`."""
+    return base.select(*PAIR, "target_events", *vs_user_mean_columns()).where(F.col("target_events") > 0).drop("target_events")
+
+
+def share_rank_columns() -> list[Column]:
+    """Pair shares of the user's events per type, counts, total and rank of the total
+    within the user (number of the user's pairs with a total at most its own)."""
+    total = sum((F.col(f"action_{i}") for i in ACTION_TYPES[1:]), F.col("action_1"))
+    by_total = _by_user().orderBy(total).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ratios = []
+    for i in ACTION_TYPES:
+        user_total = F.sum(f"action_{i}").over(_by_user())
+        ratios.append(F.when(user_total != 0, F.col(f"action_{i}") / user_total).alias(f"ui_action_{i}_ratio"))
+    return [
+        *ratios,
+        *[F.col(f"action_{i}").alias(f"ui_action_{i}") for i in ACTION_TYPES],
+        total.alias("ui_action_all"),
+        F.count(F.lit(1)).over(by_total).alias("ui_rank"),
+    ]
 
 
 def pair_share_rank(pair_counts: DataFrame) -> DataFrame:
     """Per pair: counts, share of the user's events of each type, and the rank of its
-    total within the user (number of the user's pairs with a total at most its own)."""
-    counts = pair_counts.select(
-        *PAIR,
-        *[F.col(f"action_{i}").alias(f"ui_action_{i}") for i in ACTION_TYPES],
-        sum((F.col(f"action_{i}") for i in ACTION_TYPES[1:]), F.col("action_1")).alias("ui_action_all"),
-    )
-    by_total = _by_user().orderBy("ui_action_all").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        *PAIR,
-        *[
-            F.when(F.sum(f"ui_action_{i}").over(_by_user()) != 0, F.col(f"ui_action_{i}") / F.sum(f"ui_action_{i}").over(_by_user())).alias(f"ui_action_{i}_ratio")
-            for i in ACTION_TYPES
-        ],
-        *[f"ui_action_{i}" for i in ACTION_TYPES],
-        "ui_action_all",
-        F.count(F.lit(1)).over(by_total).alias("ui_rank"),
-    )
+    total within the user."""
+    return pair_counts.select(*PAIR, *share_rank_columns())
 
 
 def repeat_orders(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -95,69 +109,66 @@ def repeat_orders(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _first_last(events: DataFrame, types: dict[str, int]) -> DataFrame:
-    """One aggregate: earliest and latest time of each listed type per pair."""
-    aggs = []
-    for name, t in types.items():
-        at = F.when(F.col("type") == t, F.col("time"))
-        aggs += [F.min(at).alias(f"first_{name}"), F.max(at).alias(f"last_{name}")]
-    return events.groupBy(*PAIR).agg(*aggs)
-
-
 def _gap(a: str, b: str) -> Column:
     """``b - a`` in fractional days, missing when negative or either end is absent."""
     d = fractional_days(F.col(a), F.col(b))
     return F.when(d >= 0, d)
 
 
-def _funnel_gaps(events: DataFrame, anchor: tuple[str, int], others: dict[str, int], stats: tuple[str, ...], sentinel: float) -> DataFrame:
+ORDER_GAP_TYPES = {"browsing": BROWSE, "addcart": ADD_CART, "favor": FAVOURITE, "click": CLICK}
+CART_GAP_TYPES = {"browsing": BROWSE, "favor": FAVOURITE, "click": CLICK}
+
+
+def gap_columns(anchor: tuple[str, int], others: dict[str, int], stats: tuple[str, ...], sentinel: float) -> list[Column]:
+    """Gaps between the anchor type's first (last) time and each other type's first
+    (last) time, in days, over :func:`pair_summary` rows; then per-user statistics
+    of each gap over the user's non-missing values. Missing values are ``sentinel``."""
     anchor_name, anchor_type = anchor
-    ends = _first_last(events, {anchor_name: anchor_type, **others})
-    gaps = []
-    for name in others:
-        gaps.append(_gap(f"first_{name}", f"first_{anchor_name}").alias(f"{name}_to_{anchor_name}"))
-        gaps.append(_gap(f"last_{anchor_name}", f"last_{name}").alias(f"{anchor_name}_to_{name}"))
-    raw = ends.select(*PAIR, *gaps)
-    names = [c for c in raw.columns if c not in PAIR]
+    raw = {}
+    for name, t in others.items():
+        raw[f"{name}_to_{anchor_name}"] = _gap(f"first_t{t}", f"first_t{anchor_type}")
+        raw[f"{anchor_name}_to_{name}"] = _gap(f"last_t{anchor_type}", f"last_t{t}")
     fns = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     fill = F.lit(sentinel)
-    user_stats = [
-        F.coalesce(fns[s](n).over(_by_user()), fill).alias(f"{n}_{s}") for s in stats for n in names
-    ]
-    return raw.select(*PAIR, *[F.coalesce(n, fill).alias(n) for n in names], *user_stats)
+    cols = [F.coalesce(expr, fill).alias(n) for n, expr in raw.items()]
+    cols += [F.coalesce(fns[s](expr).over(_by_user()), fill).alias(f"{n}_{s}") for s in stats for n, expr in raw.items()]
+    return cols
 
 
-def order_gaps(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+def order_gaps(summary: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Per pair: days from the first browse, cart, favourite and click to the first
     order, and from the last order to the last such event; with per-user means.
-    Missing gaps are the sentinel, which never enters a mean."""
-    others = {"browsing": BROWSE, "addcart": ADD_CART, "favor": FAVOURITE, "click": CLICK}
-    return _funnel_gaps(events, ("buy", ORDER), others, ("mean",), cfg.sentinel)
+    Missing gaps are the sentinel, which never enters a mean. Uses the earliest
+    and latest times of :func:`pair_summary`, so no event is compared twice."""
+    return summary.select(*PAIR, *gap_columns(("buy", ORDER), ORDER_GAP_TYPES, ("mean",), cfg.sentinel))
 
 
-def cart_gaps(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+def cart_gaps(summary: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """As :func:`order_gaps` anchored on add-to-cart, with per-user mean, sample
     deviation, minimum and maximum of each gap."""
-    others = {"browsing": BROWSE, "favor": FAVOURITE, "click": CLICK}
-    return _funnel_gaps(events, ("addcart", ADD_CART), others, ("mean", "std", "min", "max"), cfg.sentinel)
+    return summary.select(*PAIR, *gap_columns(("addcart", ADD_CART), CART_GAP_TYPES, ("mean", "std", "min", "max"), cfg.sentinel))
 
 
-def newcomer_flags(events: DataFrame, end: dt.date, cfg: FeatureConfig = DEFAULT) -> DataFrame:
-    """Flags (1 or NULL) for pairs and users first seen on or after ``end - k`` days,
-    k = 1 … ``newcomer_days - 1``; only pairs new at the largest k are returned.
-    "Seen after the cut and never before" is exactly ``first day >= cut``."""
-    first = events.groupBy(*PAIR).agg(F.min(F.to_date("time")).alias("first_day"))
-    first = first.withColumn("user_first_day", F.min("first_day").over(_by_user()))
+def newcomer_columns(end: dt.date, cfg: FeatureConfig = DEFAULT) -> list[Column]:
+    """Flags (1 or NULL) over :func:`pair_summary` rows for pairs and users first
+    seen on or after ``end - k`` days, k = 1 … ``newcomer_days - 1``. "Seen after
+    the cut and never before" is exactly ``first day >= cut``."""
+    pair_first = F.to_date("first_time")
+    user_first = F.min(pair_first).over(_by_user())
     ks = range(1, cfg.newcomer_days)
 
-    def flag(col: str, k: int) -> Column:
-        return F.when(F.col(col) >= F.date_sub(date_lit(end), k), F.lit(1))
+    def flag(first: Column, k: int) -> Column:
+        return F.when(first >= F.date_sub(date_lit(end), k), F.lit(1)).cast("int")
 
     def name(prefix: str, k: int) -> str:
         return prefix if k == 1 else f"{prefix}_{k}_days_before"
 
-    return first.where(F.col("first_day") >= F.date_sub(date_lit(end), max(ks))).select(
-        *PAIR,
-        *[flag("first_day", k).cast("int").alias(name("new_ui", k)) for k in ks],
-        *[flag("user_first_day", k).cast("int").alias(name("new_user", k)) for k in ks],
-    )
+    return [flag(pair_first, k).alias(name("new_ui", k)) for k in ks] + [flag(user_first, k).alias(name("new_user", k)) for k in ks]
+
+
+def newcomer_flags(summary: DataFrame, end: dt.date, cfg: FeatureConfig = DEFAULT) -> DataFrame:
+    """Newcomer flags of the pairs new at the largest k, k = ``newcomer_days - 1``."""
+    last = cfg.newcomer_days - 1
+    cols = newcomer_columns(end, cfg)
+    widest = "new_ui" if last == 1 else f"new_ui_{last}_days_before"
+    return summary.select(*PAIR, *cols).where(F.col(widest).isNotNull())

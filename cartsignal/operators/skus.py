@@ -38,10 +38,10 @@ def sku_audience_stats(pair_counts: DataFrame) -> DataFrame:
     return pair_counts.groupBy("sku_id").agg(*stats, F.count(F.lit(1)).alias("user_count"))
 
 
-def sku_peak_day(events: DataFrame, end: dt.date) -> DataFrame:
+def sku_peak_day(days: DataFrame, end: dt.date) -> DataFrame:
     """Per SKU: its busiest calendar day (earliest on ties) as days before ``end``,
-    and that day's event count."""
-    daily = events.groupBy("sku_id", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    and that day's event count. ``days`` is :func:`pair_days`."""
+    daily = days.groupBy("sku_id", "day").agg(F.sum("n").alias("n"))
     best = daily.groupBy("sku_id").agg(F.max(F.struct("n", days_before("day", end).alias("back"))).alias("best"))
     return best.select(
         "sku_id", F.col("best.back").cast("bigint").alias("sku_peak_time"), F.col("best.n").alias("sku_peak_action")

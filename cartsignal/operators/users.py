@@ -48,10 +48,11 @@ def user_profile(users: DataFrame, end: dt.date) -> DataFrame:
     ).withColumn("user_activity", safe_ratio("account_age", "user_lv_cd"))
 
 
-def user_peak_days(events: DataFrame, end: dt.date, sentinel: int = 9999) -> DataFrame:
+def user_peak_days(days: DataFrame, end: dt.date, sentinel: int = 9999) -> DataFrame:
     """The two busiest calendar days per user (count desc, earliest first), as days
-    before ``end`` and event counts; the second is ``sentinel`` for one-day users."""
-    daily = events.groupBy("user_id", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    before ``end`` and event counts; the second is ``sentinel`` for one-day users.
+    ``days`` is :func:`pair_days`."""
+    daily = days.groupBy("user_id", "day").agg(F.sum("n").alias("n"))
     ranked = daily.withColumn(
         "rk", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("n").desc(), F.col("day").asc()))
     ).where(F.col("rk") <= 2)

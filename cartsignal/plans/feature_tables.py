@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal import operators as ops
-from cartsignal.config import ACTION_TYPES, DEFAULT, DateWindow, FeatureConfig
+from cartsignal.config import ACTION_TYPES, ADD_CART, DEFAULT, ORDER, DateWindow, FeatureConfig
 from cartsignal.sources import Tables, valid_actions
 
 PAIR = ["user_id", "sku_id"]
@@ -30,7 +30,9 @@ class PreparedWindow:
     sub_window: DateWindow
     clean: DataFrame  # the cleaned log, all times
     events: DataFrame  # cleaned events of the window, persisted
-    base: DataFrame  # pair base counts of the window, persisted
+    base: DataFrame  # pair summary of the window, persisted
+    days: DataFrame  # (pair, day) counts of the window, persisted
+    pair_decayed: DataFrame  # decayed pair sums over the sub-window, persisted
     lists: ops.Exclusions
 
     @property
@@ -42,6 +44,8 @@ class PreparedWindow:
         return ops.decayed_events(self.events, self.window.end)
 
 
+
+
 def default_sub_window(window: DateWindow, days: int = 7) -> DateWindow:
     return DateWindow(max(window.start, window.end - dt.timedelta(days=days)), window.end)
 
@@ -56,9 +60,12 @@ def prepare_window(
     actions = valid_actions(tables.actions)
     lists = lists or ops.exclusions(actions, cfg, as_of=window.end)
     clean = ops.clean_actions(actions, cfg, lists=lists)
-    events = ops.action_window(clean, window.start, window.end).persist(StorageLevel.MEMORY_AND_DISK)
-    base = ops.pair_base_counts(events, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedWindow(window, sub_window or default_sub_window(window), clean, events, base, lists)
+    events = ops.action_window(clean, window.start, window.end)
+    base = ops.pair_summary(events, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    days = ops.pair_days(events, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    sub = sub_window or default_sub_window(window)
+    decayed = ops.pair_decayed_counts(ops.decayed_events(events, window.end, cfg), sub.start, sub.end)
+    return PreparedWindow(window, sub, clean, events, base, days, decayed.persist(StorageLevel.MEMORY_AND_DISK), lists)
 
 
 def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -75,13 +82,14 @@ def user_feature_table(w: PreparedWindow, users: DataFrame, cfg: FeatureConfig =
     activity and the static profile."""
     end = w.window.end
     mix = ops.user_action_mix(w.pair_counts)
-    cate = ops.user_category_mix(w.events, cfg)
-    decayed = _prefixed(ops.user_decayed_counts(w.decayed, w.sub_window.start, w.sub_window.end), ["user_id"], "user_decayed_")
+    cate = ops.user_category_mix(w.base)
+    profile = ops.user_time_profile(w.events)
+    decayed = _prefixed(ops.rollup_decayed(w.pair_decayed, "user_id"), ["user_id"], "user_decayed_")
     table = (
         mix.join(cate, "user_id", "left")
-        .join(ops.user_hour_shares(w.events), "user_id", "left")
-        .join(ops.user_weekday_shares(w.events), "user_id", "left")
-        .join(ops.user_peak_days(w.events, end, int(cfg.sentinel)), "user_id", "left")
+        .join(ops.user_hour_shares(profile), "user_id", "left")
+        .join(ops.user_weekday_shares(profile), "user_id", "left")
+        .join(ops.user_peak_days(w.days, end, int(cfg.sentinel)), "user_id", "left")
         .join(ops.user_order_timing(w.events, end), "user_id", "left")
         .join(ops.user_breadth_stats(w.pair_counts, w.events), "user_id", "left")
         .join(decayed, "user_id", "left")
@@ -96,12 +104,12 @@ def sku_feature_table(w: PreparedWindow, products: DataFrame, comments: DataFram
     """One row per SKU with events in the window: action mix, conversions, audience
     spread, peak day, review snapshot, brand sales and recent decayed activity."""
     end = w.window.end
-    decayed = _prefixed(ops.sku_decayed_counts(w.decayed, w.sub_window.start, w.sub_window.end), ["sku_id"], "product_decayed_")
+    decayed = _prefixed(ops.rollup_decayed(w.pair_decayed, "sku_id"), ["sku_id"], "product_decayed_")
     table = (
         ops.sku_action_mix(w.pair_counts)
-        .join(ops.sku_conversion(w.events, cfg), "sku_id", "left")
+        .join(ops.sku_conversion(w.base), "sku_id", "left")
         .join(ops.sku_audience_stats(w.pair_counts), "sku_id", "left")
-        .join(ops.sku_peak_day(w.events, end), "sku_id", "left")
+        .join(ops.sku_peak_day(w.days, end), "sku_id", "left")
         .join(ops.sku_review_snapshot(comments, end, cfg), "sku_id", "left")
         .join(ops.sku_brand_sales(w.clean, products, cfg, as_of=end), "sku_id", "left")
         .join(decayed, "sku_id", "left")
@@ -112,24 +120,43 @@ def sku_feature_table(w: PreparedWindow, products: DataFrame, comments: DataFram
 def pair_feature_table(w: PreparedWindow, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """One row per pair with events in the window: counts, shares and rank, recency,
     recent decayed activity, active days, comparisons with the SKU's and the user's
-    means, repeat orders, funnel gaps, click-module shares and newcomer flags."""
+    means, repeat orders, funnel gaps, click-module shares and newcomer flags.
+
+    Every per-pair and per-user-window feature is one projection over the persisted
+    pair summary (one shuffle by user feeds all user windows); per-SKU quantities
+    come from one SKU aggregate joined back, and the remaining pair tables (decayed
+    sums, active days, repeat orders) join on the pair key.
+    """
     end = w.window.end
-    decayed = _prefixed(ops.pair_decayed_counts(w.decayed, w.sub_window.start, w.sub_window.end), PAIR, "ui_decayed_")
-    newcomer = ops.newcomer_flags(w.events, end, cfg)
+    wide = w.base.select(
+        *PAIR,
+        *ops.share_rank_columns(),
+        *ops.recency_columns(end),
+        *ops.vs_user_mean_columns(),
+        *ops.gap_columns(("buy", ORDER), ops.ORDER_GAP_TYPES, ("mean",), cfg.sentinel),
+        *ops.gap_columns(("addcart", ADD_CART), ops.CART_GAP_TYPES, ("mean", "std", "min", "max"), cfg.sentinel),
+        *ops.click_share_columns(cfg),
+        *ops.newcomer_columns(end, cfg),
+        "target_events",
+        *[F.col(f"target_action_{i}").alias(f"_t{i}") for i in ACTION_TYPES],
+    )
+    audience = ops.sku_audience_stats(w.pair_counts).select("sku_id", *[f"product_action_{i}_avg" for i in ACTION_TYPES])
+    per_sku = audience.join(ops.sku_last_seen(w.base, end), "sku_id")
+    decayed = _prefixed(w.pair_decayed, PAIR, "ui_decayed_")
     repeat = ops.repeat_orders(w.events, cfg)
     table = (
-        ops.pair_share_rank(w.pair_counts)
-        .join(ops.recency(w.decayed), PAIR, "left")
+        wide.join(per_sku, "sku_id", "left")
         .join(decayed, PAIR, "left")
-        .join(ops.active_days(w.events, cfg), PAIR, "left")
-        .join(ops.pair_vs_sku_mean(w.base, ops.sku_audience_stats(w.pair_counts)), PAIR, "left")
-        .join(ops.pair_vs_user_mean(w.base), PAIR, "left")
+        .join(ops.active_days(w.days), PAIR, "left")
         .join(repeat, PAIR, "left")
-        .join(ops.order_gaps(w.events, cfg), PAIR, "left")
-        .join(ops.cart_gaps(w.events, cfg), PAIR, "left")
-        .join(ops.click_module_shares(w.events, cfg), PAIR, "left")
-        .join(newcomer, PAIR, "left")
     )
-    zero = [c for c in decayed.columns if c not in PAIR] + ["repeat_buynum", "modelid_all"]
-    zero += [c for c in newcomer.columns if c not in PAIR]
+    target = F.col("target_events") > 0
+    vs_sku = [
+        F.when(target, F.col(f"_t{i}") - F.col(f"product_action_{i}_avg")).alias(f"ui_action_{i}_normal_product")
+        for i in ACTION_TYPES
+    ]
+    helper = {"target_events", *[f"_t{i}" for i in ACTION_TYPES], *[f"product_action_{i}_avg" for i in ACTION_TYPES]}
+    table = table.select(*PAIR, *[c for c in table.columns if c not in helper and c not in PAIR], *vs_sku)
+    flags = [c for c in table.columns if c.startswith("new_ui") or c.startswith("new_user")]
+    zero = [c for c in decayed.columns if c not in PAIR] + ["repeat_buynum"] + flags
     return _fill(table, zero, 0)

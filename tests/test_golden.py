@@ -40,7 +40,7 @@ def test_decayed_counts_and_recency(events):
     decayed = ops.decayed_events(events, WINDOW.end)
     pair = by_pair(ops.pair_decayed_counts(decayed, WINDOW.start, WINDOW.end))[(1, 10)]
     assert pair["action_1"] == pytest.approx(0.95**10, abs=1e-9)
-    rec = by_pair(ops.recency(decayed))[(1, 20)]
+    rec = by_pair(ops.recency(ops.pair_summary(events), WINDOW.end))[(1, 20)]
     assert (rec["days_togo"], rec["days_togo_user"], rec["days_togo_product"]) == pytest.approx((1.5, 1.0, 0.5))
 
 
@@ -53,7 +53,7 @@ def test_user_conversions(events):
 
 
 def test_peak_days_tie_goes_to_earliest(events):
-    peaks = by_key(ops.user_peak_days(events, WINDOW.end), "user_id")
+    peaks = by_key(ops.user_peak_days(ops.pair_days(events), WINDOW.end), "user_id")
     u1 = peaks[1]
     assert (u1["user_first_peak_time"], u1["user_first_peak_action"]) == (8, 2)
     assert (u1["user_second_peak_time"], u1["user_second_peak_action"]) == (6, 2)
@@ -79,7 +79,7 @@ def test_brand_sales(t):
 
 
 def test_active_days(events):
-    days = by_pair(ops.active_days(events))
+    days = by_pair(ops.active_days(ops.pair_days(events)))
     assert (days[(1, 10)]["ui_active_days"], days[(1, 10)]["user_active_days"], days[(1, 10)]["user_cate_active_days"]) == (4, 6, 5)
     assert all(u != 2 for u, _ in days)
 
@@ -94,20 +94,20 @@ def test_repeat_orders_ignore_identical_rows(events):
 
 
 def test_order_gaps(events):
-    g = by_pair(ops.order_gaps(events))[(1, 10)]
+    g = by_pair(ops.order_gaps(ops.pair_summary(events)))[(1, 10)]
     assert (g["browsing_to_buy"], g["addcart_to_buy"], g["buy_to_click"]) == pytest.approx((2.0, 0.5, 0.5))
     for c in ("buy_to_browsing", "buy_to_addcart", "favor_to_buy", "buy_to_favor", "click_to_buy"):
         assert g[c] == 9999.0
 
 
 def test_click_modules(events):
-    shares = by_pair(ops.click_module_shares(events))
+    shares = by_pair(ops.click_module_shares(ops.pair_summary(events)))
     assert shares[(1, 10)]["modelid_216"] == 1.0 and shares[(1, 10)]["modelid_other"] == 0.0
     assert shares[(1, 20)]["modelid_other"] == 1.0
 
 
 def test_newcomer_flags(events):
-    flags = by_pair(ops.newcomer_flags(events, WINDOW.end))
+    flags = by_pair(ops.newcomer_flags(ops.pair_summary(events), WINDOW.end))
     assert (1, 10) not in flags
     assert flags[(1, 20)]["new_ui"] is None and flags[(1, 20)]["new_ui_2_days_before"] == 1
     for pair in ((1, 30), (2, 20)):
