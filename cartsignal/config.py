@@ -1,4 +1,4 @@
-"""Parameters shared by all operators, with the defaults of the original job."""
+"""Parameters shared by all operators, and the default windows."""
 
 from __future__ import annotations
 

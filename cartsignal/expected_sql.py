@@ -1,4 +1,4 @@
-"""Reference SQL for the operators' default jobs, used to test them.
+"""Expected results of the default jobs, stated in SQL and used to test them.
 
 Each ``<subpackage>/sql/<query>.sql`` file states in plain (DuckDB-dialect) SQL what the job of
 the same name returns, over views named ``actions``, ``users``, ``products`` and
@@ -24,7 +24,7 @@ def _path(name: str) -> str | None:
     return None
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     path = _path(name)
     if path is None:
         return None
@@ -35,7 +35,7 @@ def reference_sql(name: str) -> str | None:
     return text.replace("{feature_events}", events)
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     names = []
     for d in SQL_DIRS:
         if os.path.isdir(d):

@@ -200,6 +200,10 @@ def click_module_shares(spark: SparkSession, folder: str) -> DataFrame:
     return _out(ops.click_module_shares(ops.pair_summary(window_events(spark, folder))))
 
 
+def frequent_click_modules(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.frequent_click_modules(window_events(spark, folder)).drop("users_approx")
+
+
 def newcomer_flags(spark: SparkSession, folder: str) -> DataFrame:
     return ops.newcomer_flags(ops.pair_summary(window_events(spark, folder)), FEATURE_WINDOW.end)
 

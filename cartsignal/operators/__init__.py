@@ -10,6 +10,7 @@ from cartsignal.operators.cleaning import Exclusions, action_window, clean_actio
 from cartsignal.operators.counts import (
     click_module_shares,
     click_share_columns,
+    frequent_click_modules,
     pair_action_counts,
     pair_summary,
     pair_counts_trailing_windows,

@@ -175,3 +175,15 @@ def pair_counts_trailing_windows(events: DataFrame, end: dt.date, lengths: tuple
     return spread.groupBy(F.col("days").cast("int").alias("days"), *PAIR).agg(
         *[F.sum(f"action_{i}").alias(f"action_{i}") for i in ACTION_TYPES]
     )
+
+
+def frequent_click_modules(events: DataFrame, min_clicks: int = 5000) -> DataFrame:
+    """Page modules with at least ``min_clicks`` clicks, busiest first: the rule that
+    chooses which modules get their own click-share column. Missing ids are not a
+    module."""
+    clicks = events.where((F.col("type") == CLICK) & F.col("model_id").isNotNull())
+    return (
+        clicks.groupBy("model_id")
+        .agg(F.count(F.lit(1)).alias("clicks"), F.approx_count_distinct("user_id", 0.01).alias("users_approx"))
+        .where(F.col("clicks") >= min_clicks)
+    )

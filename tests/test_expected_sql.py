@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL, on the
+"""Every job that has expected-result SQL returns the same rows as that SQL, on the
 regular tables and on the copy with nulls, repeats and duplicate keys."""
 
 import os
@@ -6,15 +6,15 @@ import os
 import pytest
 
 from cartsignal import jobs
-from cartsignal.reference_sql import reference_names, reference_sql
+from cartsignal.expected_sql import expected_names, expected_sql
 from conftest import duck_views
 from frames import assert_same_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     actual = getattr(jobs, name)(spark, path).toPandas()
-    expected = duck_views(path).execute(reference_sql(name)).df()
+    expected = duck_views(path).execute(expected_sql(name)).df()
     assert_same_rows(actual, expected)
