@@ -129,7 +129,7 @@ def user_peak_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_order_timing(spark: SparkSession, folder: str) -> DataFrame:
-    return _out(ops.user_order_timing(window_events(spark, folder), FEATURE_WINDOW.end))
+    return _out(ops.user_order_timing(ops.user_time_profile(window_events(spark, folder), FEATURE_WINDOW.end)))
 
 
 def user_breadth_stats(spark: SparkSession, folder: str) -> DataFrame:

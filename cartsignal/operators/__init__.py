@@ -11,6 +11,8 @@ from cartsignal.operators.counts import (
     click_module_shares,
     click_share_columns,
     frequent_click_modules,
+    hour_share_columns,
+    weekday_share_columns,
     pair_action_counts,
     pair_summary,
     pair_counts_trailing_windows,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, ADD_CART, BROWSE, CLICK, DEFAULT, FAVOURITE, ORDER, FeatureConfig
-from cartsignal.functions import conversion_ratio, days_before, safe_ratio
+from cartsignal.functions import conversion_ratio, date_lit, days_before, safe_ratio
 
 PAIR = ["user_id", "sku_id"]
 CONVERSIONS = (("browsing", BROWSE), ("addcart", ADD_CART), ("favor", FAVOURITE), ("click", CLICK))
@@ -105,33 +105,54 @@ def sku_conversion(summary: DataFrame) -> DataFrame:
     )
 
 
-def user_time_profile(events: DataFrame) -> DataFrame:
-    """Per user: event count, events per hour of day (``h0`` … ``h23``) and per
-    weekday (``d0`` = Monday … ``d6``), in one aggregate."""
+def user_time_profile(events: DataFrame, end: dt.date | None = None) -> DataFrame:
+    """Per user, in one aggregate: event count, events per hour of day (``h0`` …
+    ``h23``) and per weekday (``d0`` = Monday … ``d6``); with ``end``, also the mean,
+    sample deviation, minimum and maximum of order day offsets (calendar date minus
+    ``end``), NULL for users without orders."""
     hour, wd = F.hour("time"), F.weekday("time")
-    return events.groupBy("user_id").agg(
+    aggs = [
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(hour == h).alias(f"h{h}") for h in range(24)],
         *[F.count_if(wd == d).alias(f"d{d}") for d in range(7)],
-    )
+    ]
+    if end is not None:
+        offset = F.when(F.col("type") == ORDER, F.datediff(F.to_date("time"), date_lit(end)))
+        aggs += [
+            F.avg(offset).alias("aver_time"),
+            F.stddev_samp(offset).alias("var_time"),
+            F.min(offset).cast("bigint").alias("min_time"),
+            F.max(offset).cast("bigint").alias("max_time"),
+        ]
+    return events.groupBy("user_id").agg(*aggs)
 
 
-def user_hour_shares(profile: DataFrame) -> DataFrame:
-    """Per user: share of events in each hour of the day (from :func:`user_time_profile`)."""
-    return profile.select("user_id", *[(F.col(f"h{h}") / F.col("n")).alias(f"hour_{h:02d}_ratio") for h in range(24)])
+def hour_share_columns() -> list[Column]:
+    """Over :func:`user_time_profile` rows: share of events in each hour of the day."""
+    return [(F.col(f"h{h}") / F.col("n")).alias(f"hour_{h:02d}_ratio") for h in range(24)]
 
 
-def user_weekday_shares(profile: DataFrame) -> DataFrame:
-    """Per user: share of events on each weekday (Monday first), on workdays and at
-    weekends (from :func:`user_time_profile`)."""
+def weekday_share_columns() -> list[Column]:
+    """Over :func:`user_time_profile` rows: share of events on each weekday (Monday
+    first), on workdays and at weekends."""
     shares = [(F.col(f"d{d}") / F.col("n")).alias(f"weekday_{name}_ratio") for d, name in enumerate(WEEKDAYS)]
     workdays = sum((F.col(f"d{d}") for d in range(1, 5)), F.col("d0"))
-    return profile.select(
-        "user_id",
+    return [
         *shares,
         (workdays / F.col("n")).alias("weekday_ratio"),
         ((F.col("d5") + F.col("d6")) / F.col("n")).alias("weekend_ratio"),
-    )
+    ]
+
+
+def user_hour_shares(profile: DataFrame) -> DataFrame:
+    """Per user: share of events in each hour of the day (from :func:`user_time_profile`)."""
+    return profile.select("user_id", *hour_share_columns())
+
+
+def user_weekday_shares(profile: DataFrame) -> DataFrame:
+    """Per user: share of events on each weekday, on workdays and at weekends (from
+    :func:`user_time_profile`)."""
+    return profile.select("user_id", *weekday_share_columns())
 
 
 def click_share_columns(cfg: FeatureConfig = DEFAULT) -> list[Column]:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def sized_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialise ``df``, count it, and mark it for broadcast only if it has at most
-    ``max_rows`` rows. A larger side is left to a shuffle join (with adaptive
-    skew splitting), so a broadcast never grows with unbounded data."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Count ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
+    A larger side is left to a shuffle join (with adaptive skew splitting), so a
+    broadcast never grows with unbounded data. Callers pass stored tables or
+    checkpointed results, whose count is cheap (Parquet footers or stored rows)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: str | list[str], max_rows: int) -> DataFrame:

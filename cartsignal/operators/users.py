@@ -69,17 +69,11 @@ def user_peak_days(days: DataFrame, end: dt.date, sentinel: int = 9999) -> DataF
     )
 
 
-def user_order_timing(events: DataFrame, end: dt.date) -> DataFrame:
+def user_order_timing(profile: DataFrame) -> DataFrame:
     """Per buyer: mean, sample deviation, minimum and maximum of order day offsets
-    (calendar date minus ``end``, so always negative)."""
-    offset = F.datediff(F.to_date("time"), date_lit(end))
-    orders = events.where(F.col("type") == ORDER).select("user_id", offset.alias("offset"))
-    return orders.groupBy("user_id").agg(
-        F.avg("offset").alias("aver_time"),
-        F.stddev_samp("offset").alias("var_time"),
-        F.min("offset").cast("bigint").alias("min_time"),
-        F.max("offset").cast("bigint").alias("max_time"),
-    )
+    (calendar date minus the window end, so always negative). ``profile`` is
+    :func:`user_time_profile` with the window end."""
+    return profile.where(F.col("min_time").isNotNull()).select("user_id", "aver_time", "var_time", "min_time", "max_time")
 
 
 def user_breadth_stats(pair_counts: DataFrame, events: DataFrame) -> DataFrame:

@@ -83,14 +83,15 @@ def user_feature_table(w: PreparedWindow, users: DataFrame, cfg: FeatureConfig =
     end = w.window.end
     mix = ops.user_action_mix(w.pair_counts)
     cate = ops.user_category_mix(w.base)
-    profile = ops.user_time_profile(w.events)
+    profile = ops.user_time_profile(w.events, end)
     decayed = _prefixed(ops.rollup_decayed(w.pair_decayed, "user_id"), ["user_id"], "user_decayed_")
+    timing = profile.select(
+        "user_id", *ops.hour_share_columns(), *ops.weekday_share_columns(), "aver_time", "var_time", "min_time", "max_time"
+    )
     table = (
         mix.join(cate, "user_id", "left")
-        .join(ops.user_hour_shares(profile), "user_id", "left")
-        .join(ops.user_weekday_shares(profile), "user_id", "left")
+        .join(timing, "user_id", "left")
         .join(ops.user_peak_days(w.days, end, int(cfg.sentinel)), "user_id", "left")
-        .join(ops.user_order_timing(w.events, end), "user_id", "left")
         .join(ops.user_breadth_stats(w.pair_counts, w.events), "user_id", "left")
         .join(decayed, "user_id", "left")
         .join(ops.user_profile(users, end), "user_id", "left")

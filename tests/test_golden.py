@@ -62,7 +62,7 @@ def test_peak_days_tie_goes_to_earliest(events):
 
 
 def test_order_timing(events):
-    timing = by_key(ops.user_order_timing(events, WINDOW.end), "user_id")
+    timing = by_key(ops.user_order_timing(ops.user_time_profile(events, WINDOW.end)), "user_id")
     assert set(timing) == {1}
     u1 = timing[1]
     assert u1["aver_time"] == pytest.approx(-22 / 3)
