@@ -28,6 +28,7 @@ from cartsignal.operators.decay import (
     decayed_events,
     pair_decayed_counts,
     recency,
+    recency_aggregates,
     recency_columns,
     rollup_decayed,
     sku_last_seen,
@@ -40,7 +41,9 @@ from cartsignal.operators.pairs import (
     CART_GAP_TYPES,
     ORDER_GAP_TYPES,
     cart_gaps,
+    gap_aggregates,
     gap_columns,
+    newcomer_aggregates,
     newcomer_columns,
     newcomer_flags,
     order_gaps,
@@ -48,8 +51,13 @@ from cartsignal.operators.pairs import (
     pair_share_rank,
     pair_vs_sku_mean,
     pair_vs_user_mean,
+    pair_total,
+    share_rank_aggregates,
     share_rank_columns,
+    vs_user_mean_aggregates,
     vs_user_mean_columns,
+    with_rank_in_user,
+    with_user_aggregates,
     repeat_orders,
 )
 from cartsignal.operators.quality import action_log_quality, sku_category_conflicts

@@ -58,11 +58,17 @@ def rollup_decayed(pair_sums: DataFrame, key: str) -> DataFrame:
     return pair_sums.groupBy(key).agg(*[F.sum(w).alias(w) for w in WEIGHTS])
 
 
+def recency_aggregates() -> list[Column]:
+    return [F.max("last_time").alias("_u_last_time")]
+
+
 def recency_columns(end: dt.date) -> list[Column]:
     """Over :func:`pair_summary` rows: days from the pair's and the user's last event
-    to ``end`` (the user minimum is a window over the user's pairs)."""
-    days = fractional_days(F.col("last_time"), ts_lit(end))
-    return [days.alias("days_togo"), F.min(days).over(Window.partitionBy("user_id")).alias("days_togo_user")]
+    to ``end``. Needs :func:`recency_aggregates` attached."""
+    return [
+        fractional_days(F.col("last_time"), ts_lit(end)).alias("days_togo"),
+        fractional_days(F.col("_u_last_time"), ts_lit(end)).alias("days_togo_user"),
+    ]
 
 
 def sku_last_seen(summary: DataFrame, end: dt.date) -> DataFrame:
@@ -74,10 +80,12 @@ def recency(summary: DataFrame, end: dt.date) -> DataFrame:
     """Per pair: days since its last event, its user's last event and its SKU's last
     event, before ``end`` (from the latest times of :func:`pair_summary`).
 
-    The user minimum is a window over the user's pairs (bounded by the catalogue);
-    the SKU minimum is aggregated per SKU and joined back, because one SKU can have
-    a huge audience and must not land in a single window partition.
+    User and SKU minima are aggregated per user and per SKU and joined back, so a
+    user or SKU with a huge number of pairs never lands in one window partition.
     """
-    return summary.select(*PAIR, *recency_columns(end)).join(sku_last_seen(summary, end), "sku_id").select(
+    from cartsignal.operators.pairs import with_user_aggregates
+
+    pairs = with_user_aggregates(summary.select(*PAIR, "last_time"), recency_aggregates())
+    return pairs.select(*PAIR, *recency_columns(end)).join(sku_last_seen(summary, end), "sku_id").select(
         *PAIR, "days_togo", "days_togo_user", "days_togo_product"
     )

@@ -22,6 +22,32 @@ def _by_user() -> Window:
     return Window.partitionBy("user_id")
 
 
+def with_user_aggregates(pairs: DataFrame, aggs: list[Column]) -> DataFrame:
+    """Pair rows with per-user aggregates over the user's pairs attached.
+
+    The aggregate combines map-side and is joined back on ``user_id``; a user with an
+    enormous number of pairs is split by adaptive skew-join handling instead of
+    being gathered into one window partition.
+    """
+    return pairs.join(pairs.groupBy("user_id").agg(*aggs), "user_id")
+
+
+def with_rank_in_user(pairs: DataFrame, total: Column, name: str = "ui_rank") -> DataFrame:
+    """Adds the number of the user's pairs whose ``total`` is at most the pair's own.
+
+    Pairs are first counted per (user, total); the running count runs over those
+    rows, whose number per user is bounded by the number of distinct totals, and is
+    joined back on (user, total).
+    """
+    keyed = pairs.withColumn("_total", total)
+    per_total = keyed.groupBy("user_id", "_total").agg(F.count(F.lit(1)).alias("_n"))
+    running = per_total.select(
+        "user_id", "_total",
+        F.sum("_n").over(_by_user().orderBy("_total").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name),
+    )
+    return keyed.join(running, ["user_id", "_total"]).drop("_total")
+
+
 def pair_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Per (pair, calendar day): events and whether any is in the target category.
     The base of active days and peak days."""
@@ -54,16 +80,20 @@ def pair_vs_sku_mean(base: DataFrame, audience: DataFrame) -> DataFrame:
     )
 
 
+def vs_user_mean_aggregates() -> list[Column]:
+    return [F.avg(f"action_{i}").alias(f"_u_avg_{i}") for i in ACTION_TYPES]
+
+
 def vs_user_mean_columns() -> list[Column]:
     """Counts minus, and divided by, the user's mean over all the user's pairs (all
-    categories); NULL for pairs without a target-category event."""
+    categories); NULL for pairs without a target-category event. Needs
+    :func:`vs_user_mean_aggregates` attached."""
     target = F.col("target_events") > 0
     cols = []
     for i in ACTION_TYPES:
-        m = F.avg(f"action_{i}").over(_by_user())
-        cols.append(F.when(target, F.col(f"action_{i}") - m).alias(f"ui_action_{i}_normal_user"))
+        cols.append(F.when(target, F.col(f"action_{i}") - F.col(f"_u_avg_{i}")).alias(f"ui_action_{i}_normal_user"))
     for i in ACTION_TYPES:
-        m = F.avg(f"action_{i}").over(_by_user())
+        m = F.col(f"_u_avg_{i}")
         cols.append(F.when(target & (m != 0), F.col(f"action_{i}") / m).alias(f"ui_action_{i}_normal_ratio_user"))
     return cols
 
@@ -71,30 +101,38 @@ def vs_user_mean_columns() -> list[Column]:
 def pair_vs_user_mean(base: DataFrame) -> DataFrame:
     """Per target-category pair: its counts minus, and divided by, the user's mean
     over all of the user's pairs (all categories). ``base`` is :func:`pair_summary`."""
-    return base.select(*PAIR, "target_events", *vs_user_mean_columns()).where(F.col("target_events") > 0).drop("target_events")
+    pairs = with_user_aggregates(base.select(*PAIR, "target_events", *[f"action_{i}" for i in ACTION_TYPES]), vs_user_mean_aggregates())
+    return pairs.where(F.col("target_events") > 0).select(*PAIR, *vs_user_mean_columns())
+
+
+def pair_total() -> Column:
+    return sum((F.col(f"action_{i}") for i in ACTION_TYPES[1:]), F.col("action_1"))
+
+
+def share_rank_aggregates() -> list[Column]:
+    return [F.sum(f"action_{i}").alias(f"_u_sum_{i}") for i in ACTION_TYPES]
 
 
 def share_rank_columns() -> list[Column]:
     """Pair shares of the user's events per type, counts, total and rank of the total
-    within the user (number of the user's pairs with a total at most its own)."""
-    total = sum((F.col(f"action_{i}") for i in ACTION_TYPES[1:]), F.col("action_1"))
-    by_total = _by_user().orderBy(total).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ratios = []
-    for i in ACTION_TYPES:
-        user_total = F.sum(f"action_{i}").over(_by_user())
-        ratios.append(F.when(user_total != 0, F.col(f"action_{i}") / user_total).alias(f"ui_action_{i}_ratio"))
+    within the user. Needs :func:`share_rank_aggregates` and :func:`with_rank_in_user`."""
+    ratios = [
+        F.when(F.col(f"_u_sum_{i}") != 0, F.col(f"action_{i}") / F.col(f"_u_sum_{i}")).alias(f"ui_action_{i}_ratio")
+        for i in ACTION_TYPES
+    ]
     return [
         *ratios,
         *[F.col(f"action_{i}").alias(f"ui_action_{i}") for i in ACTION_TYPES],
-        total.alias("ui_action_all"),
-        F.count(F.lit(1)).over(by_total).alias("ui_rank"),
+        pair_total().alias("ui_action_all"),
+        F.col("ui_rank"),
     ]
 
 
 def pair_share_rank(pair_counts: DataFrame) -> DataFrame:
     """Per pair: counts, share of the user's events of each type, and the rank of its
     total within the user."""
-    return pair_counts.select(*PAIR, *share_rank_columns())
+    pairs = with_rank_in_user(with_user_aggregates(pair_counts, share_rank_aggregates()), pair_total())
+    return pairs.select(*PAIR, *share_rank_columns())
 
 
 def repeat_orders(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -119,19 +157,32 @@ ORDER_GAP_TYPES = {"browsing": BROWSE, "addcart": ADD_CART, "favor": FAVOURITE,
 CART_GAP_TYPES = {"browsing": BROWSE, "favor": FAVOURITE, "click": CLICK}
 
 
-def gap_columns(anchor: tuple[str, int], others: dict[str, int], stats: tuple[str, ...], sentinel: float) -> list[Column]:
-    """Gaps between the anchor type's first (last) time and each other type's first
-    (last) time, in days, over :func:`pair_summary` rows; then per-user statistics
-    of each gap over the user's non-missing values. Missing values are ``sentinel``."""
+def _raw_gaps(anchor: tuple[str, int], others: dict[str, int]) -> dict[str, Column]:
     anchor_name, anchor_type = anchor
     raw = {}
     for name, t in others.items():
         raw[f"{name}_to_{anchor_name}"] = _gap(f"first_t{t}", f"first_t{anchor_type}")
         raw[f"{anchor_name}_to_{name}"] = _gap(f"last_t{anchor_type}", f"last_t{t}")
-    fns = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return raw
+
+
+GAP_STATS = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+
+
+def gap_aggregates(anchor: tuple[str, int], others: dict[str, int], stats: tuple[str, ...]) -> list[Column]:
+    """Per-user statistics of each gap over the user's pairs where it exists."""
+    raw = _raw_gaps(anchor, others)
+    return [GAP_STATS[s](expr).alias(f"_u_{n}_{s}") for s in stats for n, expr in raw.items()]
+
+
+def gap_columns(anchor: tuple[str, int], others: dict[str, int], stats: tuple[str, ...], sentinel: float) -> list[Column]:
+    """Gaps between the anchor type's first (last) time and each other type's first
+    (last) time, in days, over :func:`pair_summary` rows, then the user statistics
+    from :func:`gap_aggregates`. Missing values are ``sentinel``."""
+    raw = _raw_gaps(anchor, others)
     fill = F.lit(sentinel)
     cols = [F.coalesce(expr, fill).alias(n) for n, expr in raw.items()]
-    cols += [F.coalesce(fns[s](expr).over(_by_user()), fill).alias(f"{n}_{s}") for s in stats for n, expr in raw.items()]
+    cols += [F.coalesce(F.col(f"_u_{n}_{s}"), fill).alias(f"{n}_{s}") for s in stats for n in raw]
     return cols
 
 
@@ -140,21 +191,28 @@ def order_gaps(summary: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     order, and from the last order to the last such event; with per-user means.
     Missing gaps are the sentinel, which never enters a mean. Uses the earliest
     and latest times of :func:`pair_summary`, so no event is compared twice."""
-    return summary.select(*PAIR, *gap_columns(("buy", ORDER), ORDER_GAP_TYPES, ("mean",), cfg.sentinel))
+    spec = (("buy", ORDER), ORDER_GAP_TYPES, ("mean",))
+    return with_user_aggregates(summary, gap_aggregates(*spec)).select(*PAIR, *gap_columns(*spec, cfg.sentinel))
 
 
 def cart_gaps(summary: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """As :func:`order_gaps` anchored on add-to-cart, with per-user mean, sample
     deviation, minimum and maximum of each gap."""
-    return summary.select(*PAIR, *gap_columns(("addcart", ADD_CART), CART_GAP_TYPES, ("mean", "std", "min", "max"), cfg.sentinel))
+    spec = (("addcart", ADD_CART), CART_GAP_TYPES, ("mean", "std", "min", "max"))
+    return with_user_aggregates(summary, gap_aggregates(*spec)).select(*PAIR, *gap_columns(*spec, cfg.sentinel))
+
+
+def newcomer_aggregates() -> list[Column]:
+    return [F.min(F.to_date("first_time")).alias("_u_first_day")]
 
 
 def newcomer_columns(end: dt.date, cfg: FeatureConfig = DEFAULT) -> list[Column]:
     """Flags (1 or NULL) over :func:`pair_summary` rows for pairs and users first
     seen on or after ``end - k`` days, k = 1 … ``newcomer_days - 1``. "Seen after
-    the cut and never before" is exactly ``first day >= cut``."""
+    the cut and never before" is exactly ``first day >= cut``. Needs
+    :func:`newcomer_aggregates` attached."""
     pair_first = F.to_date("first_time")
-    user_first = F.min(pair_first).over(_by_user())
+    user_first = F.col("_u_first_day")
     ks = range(1, cfg.newcomer_days)
 
     def flag(first: Column, k: int) -> Column:
@@ -169,6 +227,6 @@ def newcomer_columns(end: dt.date, cfg: FeatureConfig = DEFAULT) -> list[Column]
 def newcomer_flags(summary: DataFrame, end: dt.date, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """Newcomer flags of the pairs new at the largest k, k = ``newcomer_days - 1``."""
     last = cfg.newcomer_days - 1
-    cols = newcomer_columns(end, cfg)
     widest = "new_ui" if last == 1 else f"new_ui_{last}_days_before"
-    return summary.select(*PAIR, *cols).where(F.col(widest).isNotNull())
+    pairs = with_user_aggregates(summary.select(*PAIR, "first_time"), newcomer_aggregates())
+    return pairs.select(*PAIR, *newcomer_columns(end, cfg)).where(F.col(widest).isNotNull())

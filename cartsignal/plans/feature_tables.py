@@ -123,19 +123,28 @@ def pair_feature_table(w: PreparedWindow, cfg: FeatureConfig = DEFAULT) -> DataF
     recent decayed activity, active days, comparisons with the SKU's and the user's
     means, repeat orders, funnel gaps, click-module shares and newcomer flags.
 
-    Every per-pair and per-user-window feature is one projection over the persisted
-    pair summary (one shuffle by user feeds all user windows); per-SKU quantities
-    come from one SKU aggregate joined back, and the remaining pair tables (decayed
-    sums, active days, repeat orders) join on the pair key.
+    Every per-pair feature is one projection over the persisted pair summary; all
+    per-user statistics over the user's pairs come from one per-user aggregate
+    joined back (never a window over a user's pairs, which a user with a huge
+    number of SKUs would crowd into one task); per-SKU quantities come from one SKU
+    aggregate joined back, and the remaining pair tables (decayed sums, active
+    days, repeat orders) join on the pair key.
     """
     end = w.window.end
-    wide = w.base.select(
+    order_spec = (("buy", ORDER), ops.ORDER_GAP_TYPES, ("mean",))
+    cart_spec = (("addcart", ADD_CART), ops.CART_GAP_TYPES, ("mean", "std", "min", "max"))
+    user_aggs = (
+        ops.share_rank_aggregates() + ops.recency_aggregates() + ops.vs_user_mean_aggregates()
+        + ops.gap_aggregates(*order_spec) + ops.gap_aggregates(*cart_spec) + ops.newcomer_aggregates()
+    )
+    with_user = ops.with_rank_in_user(ops.with_user_aggregates(w.base, user_aggs), ops.pair_total())
+    wide = with_user.select(
         *PAIR,
         *ops.share_rank_columns(),
         *ops.recency_columns(end),
         *ops.vs_user_mean_columns(),
-        *ops.gap_columns(("buy", ORDER), ops.ORDER_GAP_TYPES, ("mean",), cfg.sentinel),
-        *ops.gap_columns(("addcart", ADD_CART), ops.CART_GAP_TYPES, ("mean", "std", "min", "max"), cfg.sentinel),
+        *ops.gap_columns(*order_spec, cfg.sentinel),
+        *ops.gap_columns(*cart_spec, cfg.sentinel),
         *ops.click_share_columns(cfg),
         *ops.newcomer_columns(end, cfg),
         "target_events",
