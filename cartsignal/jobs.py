@@ -314,8 +314,9 @@ def purchase_prediction_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.feature_tables import user_feature_table as user_table
 
     t = tables(spark, folder)
-    pair_model = train_purchase_model(pair_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW))
-    user_model = train_purchase_model(user_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW))
+    train = prepare_window(t, TRAIN_FEATURE_WINDOW)
+    pair_model = train_purchase_model(pair_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW, prepared=train))
+    user_model = train_purchase_model(user_training_set(t, TRAIN_FEATURE_WINDOW, TRAIN_LABEL_WINDOW, prepared=train))
     w = prepare_window(t, FEATURE_WINDOW)
     pairs = pair_model.score(candidate_features(w, t)).where(F.col("predicted") == 1)
     users = user_model.score(user_table(w, t.users)).select(
