@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts that a fit reads at most, and rated texts that must share a feature for it to get a weight.
-MAX_RATED, MIN_TEXTS = 12_000, 4
+MAX_RATED, MIN_TEXTS = 10_000, 4
 #: Words of a long text that are looked at together.
 SEGMENT_WORDS = 1 << 17
 SYMBOLS = b"!#$%&*|=+<>{}[]\\^~_@"
@@ -69,26 +69,29 @@ class Grader:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 150, decay: float = 1e-4) -> Grader:
+def fit(features: np.ndarray, sizes: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 150, decay: float = 1e-4) -> Grader:
     """Maximum likelihood with a small L2 penalty, by gradient steps of adaptive size.
 
+    ``features`` holds those of all texts, one text after the other; ``sizes`` says how many each has.
+
     Grades without examples keep thresholds at the shares of a uniform prior.
     """
-    known, column = np.unique(np.concatenate([*features, np.empty(0, np.int64)]), return_inverse=True)
+    known, column = np.unique(features, return_inverse=True)
     common = np.bincount(column, minlength=len(known)) >= MIN_TEXTS
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])[common[column]]
-    column = (np.cumsum(common) - 1)[column[common[column]]]
+    used = common[column]
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[used]
+    column = (np.cumsum(common, dtype=np.int32) - 1)[column[used]]
     counts = np.bincount(grades, minlength=n_grades) + 1.0
     below = np.cumsum(counts)[:-1] / counts.sum()
     # Thresholds are the first one and the logarithms of the gaps to the next, so they stay in order.
     start = np.log(below / (1 - below))
     values = np.concatenate([np.zeros(int(common.sum())), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
-    n_weights, n_texts = int(common.sum()), max(len(features), 1)
+    n_weights, n_texts = int(common.sum()), max(len(sizes), 1)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     unpack = lambda v: np.cumsum(np.concatenate([v[n_weights : n_weights + 1], np.exp(v[n_weights + 1 :])]))
-    for step in range(1, steps + 1 if len(features) else 1):
+    for step in range(1, steps + 1 if len(sizes) else 1):
         thresholds = unpack(values)
-        score = np.bincount(row, values[column], minlength=len(features))
+        score = np.bincount(row, values[column], minlength=len(sizes))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, lower = (1 / (1 + np.exp(np.clip(score - edges[grades + k], -500, 500))) for k in (1, 0))
         chance = np.maximum(upper - lower, 1e-12)
@@ -113,8 +116,9 @@ def fit_grader(rated: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> G
     drawn = rated.where(F.col("grade").between(0, n_grades - 1))
     share = max_rated / max(1, drawn.count())
     drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(1_000_003 * min(share, 1.0)) + 1)
-    rows = drawn.select(of("text").alias("features"), F.col("grade").cast("int")).limit(int(1.1 * max_rated)).toPandas()
-    return fit([np.asarray(f, np.int64) for f in rows["features"]], rows["grade"].to_numpy(np.int64), n_grades)
+    rows = drawn.select(of("text").alias("features"), F.col("grade").cast("int")).limit(int(1.1 * max_rated)).toArrow()
+    features = rows["features"].combine_chunks()
+    return fit(features.flatten().to_numpy(), features.value_lengths().to_numpy(), rows["grade"].to_numpy(), n_grades)
 
 
 def grade_column(text: Column, grader: Grader) -> Column:
