@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 #: Characters of a long text that are split into words at once.
 SEGMENT_CHARS = 1 << 20
 #: Words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 800_000
 
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -88,6 +89,12 @@ class TextEncoder:
         return start + b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The worker's encoder: tasks that follow on the same worker find its words known."""
+    return TextEncoder(vocabulary)
+
+
 def _segments(text: str) -> Iterator[str]:
     """Parts of a long text, cut at the spaces before words; those spaces are left out."""
     start = 0

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsignal.llm.encoding import TextEncoder
+from cartsignal.llm.encoding import text_encoder
 from cartsignal.session import stored
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Broadcast, sequence_tokens: int, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end, task = TextEncoder(vocabulary.value), struct.pack("<I", end_id), TaskContext.get().partitionId()
+        encoder, end, task = text_encoder(vocabulary.value), struct.pack("<I", end_id), TaskContext.get().partitionId()
         seen = [0] * (sequence_tokens + 1)
         names = [c.split()[0] for c in _PIECES.split(", ")]
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartsignal.llm.encoding import TextEncoder
+from cartsignal.llm.encoding import text_encoder
 
 #: Bytes of ids after which a frame, and of compressed frames after which a file, is closed.
 FRAME_BYTES, FILE_BYTES = 1 << 18, 32 << 20
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Broadcast, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end = TextEncoder(vocabulary.value), struct.pack("<I", end_id)
+        encoder, end = text_encoder(vocabulary.value), struct.pack("<I", end_id)
         order = TaskContext.get().partitionId() << 32
         frames, documents, held, written, n_ids = [], [], 0, 0, 0
         for batch in batches:
