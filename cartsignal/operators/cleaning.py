@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import DEFAULT, ORDER, FeatureConfig
 from cartsignal.functions import in_window, ts_lit
+from cartsignal.session import stored
 
 
 @dataclass
@@ -65,12 +65,13 @@ def clean_actions(
 ) -> DataFrame:
     """Every row (any time) whose user and SKU are not excluded; repeats are kept.
 
-    The two lists are materialised and counted together; each is broadcast when it
+    The two lists are written to the shared folder, from the log as it is now, and
+    counted together; each is broadcast when it
     fits ``cfg.broadcast_max_rows`` (so the log itself is never shuffled for
     cleaning) and joined by a shuffle otherwise.
     """
     lists = lists or exclusions(actions, cfg, as_of)
-    both = lists.both.persist(StorageLevel.MEMORY_AND_DISK)
+    both = stored(lists.both, "exclusions")
     sizes = both.agg(F.count_if(F.col("by_sku") == 0).alias("u"), F.count_if(F.col("by_sku") == 1).alias("s")).first()
     users = both.where(F.col("by_sku") == 0).select("user_id")
     skus = both.where(F.col("by_sku") == 1).select("sku_id")

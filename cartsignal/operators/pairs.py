@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, ADD_CART, BROWSE, CLICK, DEFAULT, FAVOURITE, ORDER, FeatureConfig
 from cartsignal.functions import date_lit, fractional_days
+from cartsignal.session import stored
 
 PAIR = ["user_id", "sku_id"]
 
@@ -25,11 +26,11 @@ def _by_user() -> Window:
 def with_user_aggregates(pairs: DataFrame, aggs: list[Column]) -> DataFrame:
     """Pair rows with per-user aggregates over the user's pairs attached.
 
-    The aggregate combines map-side and is joined back on ``user_id``; a user with an
-    enormous number of pairs is split by adaptive skew-join handling instead of
-    being gathered into one window partition.
+    The aggregate combines map-side and is stored before it is joined back on ``user_id``:
+    both sides of the join then have a shuffle of their own, without which adaptive
+    execution can't split a user with an enormous number of pairs.
     """
-    return pairs.join(pairs.groupBy("user_id").agg(*aggs), "user_id")
+    return pairs.join(stored(pairs.groupBy("user_id").agg(*aggs), "user-aggregates"), "user_id")
 
 
 def with_rank_in_user(pairs: DataFrame, total: Column, name: str = "ui_rank") -> DataFrame:

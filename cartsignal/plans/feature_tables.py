@@ -2,7 +2,7 @@
 
 A window is prepared once: the cleaning lists are built from rows before the
 window end (so nothing from the future leaks in), the window's events and the
-pair base counts are persisted, and every feature of the three grains is built
+pair base counts are stored, and every feature of the three grains is built
 from them. Tables of one grain are joined on their key, which each aggregate
 already hash-partitions, so those joins add no shuffle of their own.
 """
@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal import operators as ops
 from cartsignal.config import ACTION_TYPES, ADD_CART, DEFAULT, ORDER, DateWindow, FeatureConfig
+from cartsignal.session import stored
 from cartsignal.sources import Tables, valid_actions
 
 PAIR = ["user_id", "sku_id"]
@@ -29,10 +29,10 @@ class PreparedWindow:
     window: DateWindow
     sub_window: DateWindow
     clean: DataFrame  # the cleaned log, all times
-    events: DataFrame  # cleaned events of the window, persisted
-    base: DataFrame  # pair summary of the window, persisted
-    days: DataFrame  # (pair, day) counts of the window, persisted
-    pair_decayed: DataFrame  # decayed pair sums over the sub-window, persisted
+    events: DataFrame  # cleaned events of the window
+    base: DataFrame  # pair summary of the window, stored
+    days: DataFrame  # (pair, day) counts of the window, stored
+    pair_decayed: DataFrame  # decayed pair sums over the sub-window, stored
     lists: ops.Exclusions
 
     @property
@@ -61,11 +61,11 @@ def prepare_window(
     lists = lists or ops.exclusions(actions, cfg, as_of=window.end)
     clean = ops.clean_actions(actions, cfg, lists=lists)
     events = ops.action_window(clean, window.start, window.end)
-    base = ops.pair_summary(events, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    days = ops.pair_days(events, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    base = stored(ops.pair_summary(events, cfg), "pair-summary")
+    days = stored(ops.pair_days(events, cfg), "pair-days")
     sub = sub_window or default_sub_window(window)
     decayed = ops.pair_decayed_counts(ops.decayed_events(events, window.end, cfg), sub.start, sub.end)
-    return PreparedWindow(window, sub, clean, events, base, days, decayed.persist(StorageLevel.MEMORY_AND_DISK), lists)
+    return PreparedWindow(window, sub, clean, events, base, days, stored(decayed, "pair-decayed"), lists)
 
 
 def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -123,7 +123,7 @@ def pair_feature_table(w: PreparedWindow, cfg: FeatureConfig = DEFAULT) -> DataF
     recent decayed activity, active days, comparisons with the SKU's and the user's
     means, repeat orders, funnel gaps, click-module shares and newcomer flags.
 
-    Every per-pair feature is one projection over the persisted pair summary; all
+    Every per-pair feature is one projection over the stored pair summary; all
     per-user statistics over the user's pairs come from one per-user aggregate
     joined back (never a window over a user's pairs, which a user with a huge
     number of SKUs would crowd into one task); per-SKU quantities come from one SKU
@@ -151,7 +151,7 @@ def pair_feature_table(w: PreparedWindow, cfg: FeatureConfig = DEFAULT) -> DataF
         *[F.col(f"target_action_{i}").alias(f"_t{i}") for i in ACTION_TYPES],
     )
     audience = ops.sku_audience_stats(w.pair_counts).select("sku_id", *[f"product_action_{i}_avg" for i in ACTION_TYPES])
-    per_sku = audience.join(ops.sku_last_seen(w.base, end), "sku_id")
+    per_sku = stored(audience.join(ops.sku_last_seen(w.base, end), "sku_id"), "sku-aggregates")
     decayed = _prefixed(w.pair_decayed, PAIR, "ui_decayed_")
     repeat = ops.repeat_orders(w.events, cfg)
     table = (

@@ -11,7 +11,6 @@ string while an unquoted one is NULL.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,9 +45,9 @@ def _typed(col: Column, to: DataType) -> Column:
     if isinstance(to, (LongType, IntegerType)):
         return F.trim(col).try_cast("decimal(38,6)").try_cast(to)
     if isinstance(to, TimestampNTZType):
-        return F.to_timestamp_ntz(F.trim(col))
+        return F.trim(col).try_cast("timestamp_ntz")
     if isinstance(to, DateType):
-        return F.to_date(F.trim(col))
+        return F.trim(col).try_cast("date")
     if isinstance(to, StringType):
         return col
     return F.trim(col).try_cast(to)
@@ -96,30 +95,32 @@ def _write_dynamic(df: DataFrame, path: str, partition: list[str]) -> None:
 
 
 def ingest_action_logs(spark: SparkSession, paths: list[str], table_path: str, quarantine_path: str) -> Ingested:
-    """Loads the logs into a table partitioned by ``dt``; rows lacking user, SKU or
-    time go to a quarantine table with a reason, partitioned by source file.
+    """Loads the logs into a table partitioned by ``dt`` and source file; rows without a
+    readable user, SKU or time go to a quarantine table with a reason, partitioned by source file.
 
-    A rerun replaces the dates it writes, so rows are never duplicated.
+    A file is known by its path. Loading it again replaces its own rows and no others, so late
+    rows that another month's file holds for the same date stay.
     """
     logs = reduce(
         DataFrame.unionByName,
         [
-            bind_by_name(read_csv_text(spark, p), ACTIONS_SCHEMA).withColumn("source", F.lit(os.path.basename(p.rstrip("/"))))
+            bind_by_name(read_csv_text(spark, p), ACTIONS_SCHEMA).withColumn("source", F.lit(p.rstrip("/")))
             for p in paths
         ],
     )
     keyed = F.col("user_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("time").isNotNull()
-    good = logs.where(keyed).drop("source").withColumn("dt", F.to_date("time"))
+    good = logs.where(keyed).withColumn("dt", F.to_date("time"))
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(F.col("sku_id").isNull(), F.lit("null_sku"))
         .otherwise(F.lit("null_time"))
     )
     bad = logs.where(~keyed).withColumn("reason", reason)
-    _write_dynamic(good, table_path, ["dt"])
+    _write_dynamic(good, table_path, ["dt", "source"])
     _write_dynamic(bad, quarantine_path, ["source"])
-    table = spark.read.parquet(table_path).select(*ACTIONS_SCHEMA.fieldNames(), F.col("dt").cast("date").alias("dt"))
-    return Ingested(table, spark.read.parquet(quarantine_path))
+    # Declared schemas: a clean log writes no quarantine file that could tell its columns.
+    table = spark.read.schema(good.schema).parquet(table_path).select(*ACTIONS_SCHEMA.fieldNames(), "dt")
+    return Ingested(table, spark.read.schema(bad.schema).parquet(quarantine_path))
 
 
 def ingest_users(spark: SparkSession, path: str, table_path: str, encoding: str = "GB18030") -> Ingested:

@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pytest
 
 from cartsignal.session import local_session
@@ -19,10 +18,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf_dir(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def duck_views(folder):
-    con = duckdb.connect()
-    for t in ("actions", "users", "products", "comments"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -7,8 +7,8 @@ import pytest
 
 from cartsignal import jobs
 from cartsignal.expected_sql import expected_names, expected_sql
-from conftest import duck_views
 from frames import assert_same_rows
+from views import duck_views
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -20,14 +20,18 @@ def window(spark, sf_dir):
 def _same(table, part, keys):
     """Every row of ``part`` is in ``table`` with equal values (floats within 1e-9)."""
     cols = [c for c in part.columns if c not in keys]
-    joined = part.alias("r").join(table.select(*keys, *cols).alias("l"), keys, "left")
+    found = table.select(*keys, *cols, F.lit(1).alias("present"))
+    joined = part.alias("r").join(found.alias("l"), keys, "left")
     differs = [
         F.count_if(
-            ~(F.col(f"r.{c}").eqNullSafe(F.col(f"l.{c}")) | (F.abs(F.col(f"r.{c}") - F.col(f"l.{c}")) < 1e-9))
+            ~(
+                F.col(f"r.{c}").eqNullSafe(F.col(f"l.{c}"))
+                | F.coalesce(F.abs(F.col(f"r.{c}") - F.col(f"l.{c}")) < 1e-9, F.lit(False))
+            )
         ).alias(c)
         for c in cols
     ]
-    row = joined.agg(F.count(F.lit(1)).alias("_rows"), *differs).first().asDict()
+    row = joined.agg(F.count("l.present").alias("_rows"), *differs).first().asDict()
     assert row.pop("_rows") == part.count()
     assert {c: n for c, n in row.items() if n} == {}
 
@@ -45,7 +49,7 @@ def test_pair_table_columns(window):
     _same(table, ops.pair_vs_user_mean(w.base), PAIR)
     _same(table, ops.pair_vs_sku_mean(w.base, ops.sku_audience_stats(w.base)), PAIR)
     _same(table, ops.active_days(w.days), PAIR)
-    _same(table, ops.newcomer_flags(w.base, end), PAIR)
+    _same(table, ops.newcomer_flags(w.base, end).fillna(0), PAIR)
     _same(table, ops.repeat_orders(w.events), PAIR)
 
 

@@ -54,3 +54,26 @@ def test_users_keep_text_exactly(spark):
     assert ages == {1: "15岁以下", 2: "", 3: "26-35岁 ", 4: None}
     assert result.side.first()["invalid_age_rows"] == 3
     assert result.table.where(F.col("user_reg_tm").isNull()).count() == 1
+
+
+# Made-up logs: a late February row in the March file, a time that isn't one, and no faulty row.
+LATE = """user_id,sku_id,time,model_id,type,cate,brand
+5,10,2016-02-01 09:00:00,,1,8,5
+6,10,2016-03-01 09:00:00,,1,8,5
+7,10,yesterday,,1,8,5
+"""
+CLEAN = """user_id,sku_id,time,model_id,type,cate,brand
+8,10,2016-04-01 09:00:00,,1,8,5
+"""
+
+
+def test_months_loaded_one_by_one_keep_late_rows(spark):
+    src = tempfile.mkdtemp(prefix="ingest-src-", dir="/tmp")
+    table_path, quarantine_path = os.path.join(src, "actions"), os.path.join(src, "quarantine")
+    clean = ingest.ingest_action_logs(spark, [_write(src, "04.csv", CLEAN)], table_path, quarantine_path)
+    assert clean.table.count() == 1 and clean.side.count() == 0
+    ingest.ingest_action_logs(spark, [_write(src, "02.csv", FEB)], table_path, quarantine_path)
+    for _ in range(2):
+        last = ingest.ingest_action_logs(spark, [_write(src, "03.csv", LATE)], table_path, quarantine_path)
+        assert sorted(r.user_id for r in last.table.collect()) == [1, 1, 5, 6, 8]
+        assert sorted(r.reason for r in last.side.collect()) == ["null_sku", "null_time"]
