@@ -21,7 +21,7 @@ PRIMES, BASES = (2**31 - 1, 2**31 - 19), (1_103_515_245, 1_220_703_125)
 WINDOW, KEPT, SEGMENT = 12, 64, 1 << 20
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=12)
 def _powers(which: int, inverse: bool, length: int) -> np.ndarray:
     """Powers of a base, or of its inverse, modulo its prime; by doubling."""
     prime = PRIMES[which]
