@@ -2,8 +2,9 @@
 (``actions``, ``users``, ``products``, ``comments`` as Parquet) and returns the
 result as a lazy DataFrame, over the whole tables, with the default parameters.
 
-Doubles are rounded to 6 decimals so that results are stable across engines
-and summation orders.
+Single features are reported with doubles rounded to 6 decimals, so that reports are
+stable across engines and summation orders. Feature tables, training sets and models
+keep full precision.
 """
 
 from __future__ import annotations
@@ -251,33 +252,33 @@ def user_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.feature_tables import user_feature_table as build
 
     t, w = _prepared(spark, folder)
-    return _out(build(w, t.users))
+    return build(w, t.users)
 
 
 def sku_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.feature_tables import sku_feature_table as build
 
     t, w = _prepared(spark, folder)
-    return _out(build(w, t.products, t.comments))
+    return build(w, t.products, t.comments)
 
 
 def pair_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.feature_tables import pair_feature_table as build
 
     _, w = _prepared(spark, folder)
-    return _out(build(w))
+    return build(w)
 
 
 def pair_training_set(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.training import pair_training_set as build
 
-    return _out(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+    return build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW)
 
 
 def user_training_set(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.training import user_training_set as build
 
-    return _out(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
+    return build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW)
 
 
 # Models ----------------------------------------------------------------------
@@ -294,7 +295,7 @@ def pair_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.training import pair_training_set as build
 
     model = train_purchase_model(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
-    return _out(model.coefficients(spark))
+    return model.coefficients(spark)
 
 
 def user_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +303,7 @@ def user_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.training import user_training_set as build
 
     model = train_purchase_model(build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
-    return _out(model.coefficients(spark))
+    return model.coefficients(spark)
 
 
 def purchase_prediction_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,14 +323,14 @@ def purchase_prediction_scoring(spark: SparkSession, folder: str) -> DataFrame:
     users = user_model.score(user_table(w, t.users)).select(
         "user_id", F.col("probability").alias("user_probability")
     )
-    return _out(pairs.join(users, "user_id", "left").select("user_id", "sku_id", "probability", "user_probability"))
+    return pairs.join(users, "user_id", "left").select("user_id", "sku_id", "probability", "user_probability")
 
 
 def model_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.plans.model import cross_validate
     from cartsignal.plans.training import pair_training_set as build
 
-    return _out(cross_validate(spark, build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW)))
+    return cross_validate(spark, build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
 
 
 def prediction_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,7 +411,7 @@ def stream_purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal import streaming as st
 
     products = tables(spark, folder).products
-    return _running(spark, folder, "stream-labels", lambda p: st.stream_purchase_labels(spark, _log_source(folder), products, p), ["user_id", "sku_id"])
+    return _running(spark, folder, "stream-labels", lambda p: st.stream_purchase_labels(spark, _log_source(folder), products, p), ["user_id", "sku_id"]).drop("correction")
 
 
 def stream_user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
