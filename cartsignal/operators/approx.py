@@ -1,63 +1,37 @@
-"""Approximate audience sizes and heavy items.
+"""Audience sizes and heavy items, cheap enough for the heaviest keys.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which merge
-map-side, so the heaviest SKU or user costs one sketch per task instead of a
-shuffle of all its distinct keys. Small groups, where a sketch's error is a whole
-unit, are recounted exactly: only their events are re-read, and a group whose
-estimate is at most ``exact_below`` is certain to hold few keys.
+Sizes are counted over distinct pairs of key and value. Repeated pairs go before the
+shuffle, and the rest are dealt by pair, so neither the heaviest SKU nor the heaviest
+user fills a task. That costs less than a sketch for each key and task, and is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.01
-EXACT_BELOW = 150
 
+def sku_audience_size_approx(events: DataFrame) -> DataFrame:
+    """Per SKU: number of distinct users."""
+    return events.groupBy("sku_id").agg(F.count_distinct("user_id").alias("user_count_approx"))
 
-def _distinct_estimates(events: DataFrame, key: str, targets: dict[str, Column], exact_below: int, rsd: float) -> DataFrame:
-    """Per ``key``: an estimate of distinct values of each target expression, made exact
-    for groups whose estimate is at most ``exact_below``."""
-    est = events.groupBy(key).agg(*[F.approx_count_distinct(expr, rsd).alias(name) for name, expr in targets.items()])
-    out = est
-    for name, expr in targets.items():
-        small = est.where(F.col(name) <= exact_below).select(key)
-        exact = (
-            events.join(small, key, "left_semi")
-            .where(expr.isNotNull())
-            .select(key, expr.alias("v"))
-            .distinct()
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias(f"{name}_exact"))
-        )
-        out = out.join(exact, key, "left").withColumn(
-            name,
-            F.when(F.col(name) <= exact_below, F.coalesce(F.col(f"{name}_exact"), F.lit(0))).otherwise(F.col(name)).cast("bigint"),
-        ).drop(f"{name}_exact")
-    return out
 
+def brand_audience_size_approx(events: DataFrame) -> DataFrame:
+    """Per brand: distinct users and distinct SKUs."""
+    return (
+        events.where(F.col("brand").isNotNull())
+        .groupBy("brand")
+        .agg(F.count_distinct("user_id").alias("users_approx"), F.count_distinct("sku_id").alias("skus_approx"))
+    )
 
-def sku_audience_size_approx(events: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = RSD) -> DataFrame:
-    """Per SKU: estimated number of distinct users."""
-    return _distinct_estimates(events, "sku_id", {"user_count_approx": F.col("user_id")}, exact_below, rsd)
 
-
-def brand_audience_size_approx(events: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = RSD) -> DataFrame:
-    """Per brand: estimated distinct users and distinct SKUs."""
-    targets = {"users_approx": F.col("user_id"), "skus_approx": F.col("sku_id")}
-    return _distinct_estimates(events.where(F.col("brand").isNotNull()), "brand", targets, exact_below, rsd)
-
-
-def user_breadth_approx(events: DataFrame, exact_below: int = EXACT_BELOW, rsd: float = RSD) -> DataFrame:
-    """Per user: estimated distinct (brand, SKU) combinations and distinct brands,
-    over events with a brand."""
-    branded = events.where(F.col("brand").isNotNull())
-    targets = {
-        "product_count_approx": F.struct(F.col("brand"), F.col("sku_id")),
-        "brand_count_approx": F.col("brand"),
-    }
-    return _distinct_estimates(branded, "user_id", targets, exact_below, rsd)
+def user_breadth_approx(events: DataFrame) -> DataFrame:
+    """Per user: distinct (brand, SKU) combinations and distinct brands, over events with
+    a brand; a user without any has zeros."""
+    seen = events.select("user_id", "brand", "sku_id").distinct()
+    return seen.groupBy("user_id").agg(
+        F.count_if(F.col("brand").isNotNull()).alias("product_count_approx"), F.count_distinct("brand").alias("brand_count_approx")
+    )
 
 
 def heavy_items_approx(events: DataFrame, share: float = 0.01) -> DataFrame:

@@ -44,9 +44,10 @@ def action_log_quality(actions: DataFrame, users: DataFrame, cfg: FeatureConfig
         .agg(F.sum(F.col("n") - 1).alias("flagged"))
         .select(F.lit("repeated_row").alias("check"), "flagged")
     )
+    per_user = actions.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     unlisted = (
-        drop_keys(actions.select("user_id"), users.select("user_id"), "user_id", cfg.broadcast_max_rows)
-        .agg(F.count(F.lit(1)).alias("flagged"))
+        drop_keys(per_user, users.select("user_id"), "user_id", cfg.broadcast_max_rows)
+        .agg(F.sum("n").alias("flagged"))
         .select(F.lit("user_not_listed").alias("check"), "flagged")
     )
     multi = (

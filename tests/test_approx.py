@@ -1,19 +1,16 @@
-"""Sketch-based sizes stay within their error bounds of the exact counts."""
+"""Audience sizes equal the exact counts; heavy items are found with their counts."""
 
 from pyspark.sql import functions as F
 
 from cartsignal import jobs
-from cartsignal.operators.approx import EXACT_BELOW
+from cartsignal.operators.approx import user_breadth_approx
 
 
 def _check(approx, exact, key, a, e):
     joined = approx.join(exact, key, "full").select(key, F.col(a).alias("a"), F.col(e).alias("e"))
     rows = joined.collect()
     assert all(r.a is not None and r.e is not None for r in rows)
-    assert all(r.a == r.e for r in rows if r.e <= 100)
-    rel = [abs(r.a - r.e) / r.e for r in rows if r.e > 0]
-    assert max(rel) <= 0.15
-    assert sum(x <= 0.05 for x in rel) >= 0.95 * len(rel)
+    assert rows and all(r.a == r.e for r in rows)
 
 
 def test_sku_audience(spark, sf_dir):
@@ -35,8 +32,9 @@ def test_brand_audience(spark, sf_dir):
     _check(approx, exact, "brand", "skus_approx", "s")
 
 
-def test_small_groups_are_recounted(spark, sf_dir):
-    assert EXACT_BELOW > 100
+def test_user_without_a_brand_has_zeros(spark):
+    events = spark.createDataFrame([(1, 10, 5), (1, 10, 5), (1, 11, 5), (1, 12, None), (2, 10, None)], "user_id long, sku_id long, brand int")
+    assert sorted(map(tuple, user_breadth_approx(events).collect())) == [(1, 2, 1), (2, 0, 0)]
 
 
 def test_heavy_items(spark, sf_dir):
