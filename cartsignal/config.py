@@ -42,7 +42,8 @@ class FeatureConfig:
     click_modules: page modules whose click shares are reported, in order.
     newcomer_days: horizon of the newcomer flags.
     sentinel: value written for a gap that does not exist.
-    broadcast_max_rows: largest key list or dimension that is broadcast after counting it.
+    broadcast_max_rows: largest key list that is broadcast after counting it; a table with
+        more columns may have fewer rows, in proportion.
     review_calendar: dates on which review snapshots are published.
     """
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def sized_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Count ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
-    A larger side is left to a shuffle join (with adaptive skew splitting), so a
-    broadcast never grows with unbounded data. Callers pass stored tables or
-    checkpointed results, whose count is cheap (Parquet footers or stored rows)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Count ``df`` and mark it for broadcast only if it holds at most ``max_rows`` values:
+    that many rows of a key list, and fewer of a table with more columns. A larger side
+    is left to a shuffle join (with adaptive skew splitting), so a broadcast never grows
+    with unbounded data. Callers pass stored tables, whose count is cheap (Parquet
+    footers)."""
+    return F.broadcast(df) if df.count() * len(df.columns) <= max_rows else df
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: str | list[str], max_rows: int) -> DataFrame:

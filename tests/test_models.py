@@ -4,7 +4,7 @@ and evaluation counts match a brute-force count."""
 from pyspark.sql import functions as F
 
 from cartsignal import jobs
-from cartsignal.plans.model import evaluate_predictions, stratified_folds, train_purchase_model
+from cartsignal.plans.model import cross_validate, evaluate_predictions, stratified_folds, train_purchase_model
 
 
 def test_folds_are_stratified(spark):
@@ -36,3 +36,12 @@ def test_evaluation_counts(spark):
     assert (out["pair"].predicted, out["pair"].actual, out["pair"].hits) == (4, 3, 1)
     assert out["pair"].precision == 0.25 and abs(out["pair"].recall - 1 / 3) < 1e-12
     assert (out["user"].predicted, out["user"].actual, out["user"].hits) == (3, 3, 2)
+
+
+def test_cross_validation_finds_separable_buyers(spark):
+    rows = [(u, s, 50.0 if u % 10 == 0 else 0.0, int(u % 10 == 0)) for u in range(100) for s in range(2)]
+    training = spark.createDataFrame(rows, "user_id long, sku_id long, carts double, label int")
+    out = {r.fold: r for r in cross_validate(spark, training, k=2).collect()}
+    assert set(out) == {"0", "1", "mean"}
+    assert out["mean"].actual == out["mean"].hits == out["mean"].predicted == 20
+    assert out["0"].actual == out["1"].actual == 10 and out["mean"].f1 == 1.0
