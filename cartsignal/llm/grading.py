@@ -107,7 +107,10 @@ def fit(features: np.ndarray, sizes: np.ndarray, grades: np.ndarray, n_grades: i
 
 
 def fit_grader(rated: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> Grader:
-    """Fit on rows (text, grade) of ``rated``, grades from 0; on ``max_rated`` of them, drawn by hash, if there are more."""
+    """Fit on rows (doc_id, text, grade) of ``rated``, grades from 0; on about ``max_rated`` of them, if there are more.
+
+    They are drawn by doc_id, so null texts and copies have the share in the sample that they have in ``rated``.
+    """
 
     @F.pandas_udf("array<long>")
     def of(texts: pd.Series) -> pd.Series:
@@ -115,7 +118,7 @@ def fit_grader(rated: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> G
 
     drawn = rated.where(F.col("grade").between(0, n_grades - 1))
     share = max_rated / max(1, drawn.count())
-    drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(1_000_003 * min(share, 1.0)) + 1)
+    drawn = drawn.where(F.shiftrightunsigned(F.xxhash64(F.lit("rated"), "doc_id"), 11) * F.lit(2.0**-53) < share)
     rows = drawn.select(of("text").alias("features"), F.col("grade").cast("int")).limit(int(1.1 * max_rated)).toArrow()
     features = rows["features"].combine_chunks()
     return fit(features.flatten().to_numpy(), features.value_lengths().to_numpy(), rows["grade"].to_numpy(), n_grades)
@@ -146,7 +149,7 @@ def select_by_grade(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
     and empty texts are graded by their form alone. Without labels, what the thresholds of a
     uniform prior say holds for every text.
     """
-    rated = docs.select("doc_id", "text").join(rate_labels(labels), "doc_id").select("text", "grade")
+    rated = docs.select("doc_id", "text").join(rate_labels(labels), "doc_id")
     grader = fit_grader(rated, 3)
     graded = docs.select(*[docs[c] for c in docs.columns if c != "grading"], grade_column(F.col("text"), grader).alias("grading"))
     return graded.where(F.col("grading.tail_probability") >= least)
