@@ -23,7 +23,7 @@ SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_][\w.%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)"
-SECRET = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) {0,3}[=:] {0,3}[\"']?[\w+/.-]{7,255}[\w+/])"
+SECRET = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) {0,3}[=:] {0,3}[\"']?[\w+/.-]{7,}[\w+/])"
 ANY = "|".join(p.replace(r"([./])", "(?:[./])").replace(r"\1", "[./]") for p in (DATE, EMAIL, ADDRESS, SOCIAL, PHONE, INTERNATIONAL, CARD, ACCESS_KEY, SECRET))
 
 #: Days from 1800 to 2199, as 189 times 773.
@@ -40,19 +40,22 @@ def permute(digits: Column, radices: Column, key: Column) -> Column:
 
     A round shifts each digit of one half by a keyed hash of the other half; the halves take turns.
     """
-    half = F.floor(F.size(digits) / 2)
 
-    def one_round(row: Column, number: Column) -> Column:
-        turn = lambda i: (i < half) == (number % 2 == 0)
-        others = F.array_join(F.filter(row, lambda _, i: ~turn(i)).cast("array<string>"), ",")
-        digest = F.sha2(F.concat_ws("|", key, number.cast("string"), F.size(row).cast("string"), others), 256)
-        shifted = lambda hashed: F.transform(
-            row,
-            lambda d, i: F.when(turn(i), F.pmod(d + F.pmod(F.xxhash64(hashed, i), radices[i]), radices[i])).otherwise(d),
-        )
-        return _let(digest, shifted)
+    def all_rounds(given: Column) -> Column:
+        def one_round(row: Column, number: Column) -> Column:
+            turn = lambda i: (i < given["half"]) == (number % 2 == 0)
+            others = F.array_join(F.filter(row, lambda _, i: ~turn(i)).cast("array<string>"), ",")
+            digest = F.sha2(F.concat_ws("|", key, number.cast("string"), F.size(row).cast("string"), others), 256)
+            shifted = lambda hashed: F.transform(
+                row,
+                lambda d, i: F.when(turn(i), F.pmod(d + F.pmod(F.xxhash64(hashed, i), given["radices"][i]), given["radices"][i])).otherwise(d),
+            )
+            return _let(digest, shifted)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits, one_round)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), given["digits"], one_round)
+
+    # Computed once, not for every digit, so the time grows with the length of the row and not with its square.
+    return _let(F.struct(digits.alias("digits"), radices.alias("radices"), F.floor(F.size(digits) / 2).alias("half")), all_rounds)
 
 
 def _permute_characters(text: Column, key: Column) -> Column:
@@ -63,13 +66,14 @@ def _permute_characters(text: Column, key: Column) -> Column:
     letters = F.when(text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
     codes = F.transform(F.split(text, "(?!^)(?!$)"), lambda c: F.ascii(c).cast("long"))
     first = lambda c: F.when(c.between(48, 57), 48).when(c.between(97, 122), 97).when(c.between(65, 90), 65).otherwise(c)
-    radix = lambda c: F.when(c.between(48, 57), 10).when(c.between(97, 122) | c.between(65, 90), letters).otherwise(1).cast("long")
 
-    def write(codes: Column) -> Column:
+    def write(read: Column) -> Column:
+        codes = read["codes"]
+        radix = lambda c: F.when(c.between(48, 57), 10).when(c.between(97, 122) | c.between(65, 90), read["letters"]).otherwise(1).cast("long")
         row = permute(F.transform(codes, lambda c: c - first(c)), F.transform(codes, radix), key)
         return F.array_join(F.zip_with(row, codes, lambda d, c: F.char(d + first(c))), "")
 
-    return F.when(F.length(text) > 0, _let(codes, write)).otherwise(text)
+    return F.when(F.length(text) > 0, _let(F.struct(codes.alias("codes"), letters.alias("letters")), write)).otherwise(text)
 
 
 def _luhn_sum(number: Column) -> Column:
