@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 # What is looked for; a value must then pass the checks of its kind.
-DATE = r"(?<![\d./-])(?:(?:18|19|20|21)\d\d-\d\d-\d\d|\d\d([./])\d\d\1(?:18|19|20|21)\d\d)(?![\d/-]|\.\d)"
+DATE = r"(?<![\d./-])(?:(?:18|19|20|21)\d\d-\d\d-\d\d|(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.)(?:18|19|20|21)\d\d)(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 INTERNATIONAL = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
@@ -24,10 +24,12 @@ CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_][\w.%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)"
 SECRET = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) {0,3}[=:] {0,3}[\"']?[\w+/.-]{7,}[\w+/])"
-ANY = "|".join(p.replace(r"([./])", "(?:[./])").replace(r"\1", "[./]") for p in (DATE, EMAIL, ADDRESS, SOCIAL, PHONE, INTERNATIONAL, CARD, ACCESS_KEY, SECRET))
+ANY = "|".join((DATE, EMAIL, ADDRESS, SOCIAL, PHONE, INTERNATIONAL, CARD, ACCESS_KEY, SECRET))
 
 #: Days from 1800 to 2199, as 189 times 773.
 EPOCH, DAY_RADICES = "1800-01-01", (189, 773)
+#: Three in five days come after the 12th of a month, so one is found long before this many steps.
+MOST_STEPS = 60
 
 
 def _let(value: Column, use) -> Column:
@@ -95,19 +97,37 @@ def _address(address: Column, key: Column) -> Column:
     return F.array_join(permute(octets, F.array_repeat(F.lit(256).cast("long"), 4), key).cast("array<string>"), ".")
 
 
-def _iso(date: Column) -> Column:
-    """A date as written, year first; 03.04.2020 and 03/04/2020 have the day first."""
-    return F.regexp_replace(date, r"^(\d\d)[./](\d\d)[./](\d{4})$", "$3-$2-$1").try_cast("date")
+def _read_date(date: Column, order: str) -> Column:
+    """A date as written, year first or in this order of day and month; null if there is no such day."""
+    return F.regexp_replace(date, r"^(\d\d?)[./](\d\d?)[./](\d{4})$", order).try_cast("date")
 
 
 def _date(date: Column, key: Column) -> Column:
+    """03/04/2020 has the day first. Only where that fails, as in 12/25/2020, the month is first.
+
+    Such dates are permuted until the new one can't be read with the day first either, so no two
+    dates get the same pseudonym. Null if the date can't be read.
+    """
     high, low = (F.lit(r).cast("long") for r in DAY_RADICES)
-    day = F.datediff(_iso(date), F.lit(EPOCH).cast("date")).cast("long")
-    new = permute(F.array(F.floor(day / low), day % low), F.array(high, low), key)
-    new = _let(new, lambda row: F.date_add(F.lit(EPOCH).cast("date"), (row[0] * low + row[1]).cast("int")))
-    mark = F.substring(date, 3, 1)
-    written = F.when(mark == ".", F.lit("dd.MM.yyyy")).when(mark == "/", F.lit("dd/MM/yyyy")).otherwise(F.lit("yyyy-MM-dd"))
-    return F.call_function("date_format", new, written)
+    epoch = F.lit(EPOCH).cast("date")
+
+    def another(old: Column) -> Column:
+        day = F.datediff(old, epoch).cast("long")
+        new = permute(F.array(F.floor(day / low), day % low), F.array(high, low), key)
+        return _let(new, lambda row: F.date_add(epoch, (row[0] * low + row[1]).cast("int")))
+
+    def write(read: Column) -> Column:
+        day_first = read["day_first"].isNotNull()
+        done = lambda new, step: (step > 0) & (day_first | (F.dayofmonth(new) > 12))
+        steps = F.sequence(F.lit(0), F.lit(MOST_STEPS))
+        new = F.aggregate(steps, F.coalesce(read["day_first"], read["month_first"]), lambda d, step: F.when(done(d, step), d).otherwise(another(d)))
+        short = date.rlike(r"^\d[./]|[./]\d[./]")
+        form = F.when(day_first, F.when(short, "d/M/yyyy").otherwise("dd/MM/yyyy")).otherwise(F.when(short, "M/d/yyyy").otherwise("MM/dd/yyyy"))
+        form = F.when(date.contains("-"), "yyyy-MM-dd").when(date.contains("."), F.replace(form, F.lit("/"), F.lit("."))).otherwise(form)
+        return F.call_function("date_format", new, form)
+
+    read = F.struct(_read_date(date, "$3-$2-$1").alias("day_first"), _read_date(date, "$3-$1-$2").alias("month_first"))
+    return _let(read, write)
 
 
 def pseudonym(value: Column, key: Column) -> Column:
@@ -121,7 +141,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.when(is_a(EMAIL), F.concat(_permute_characters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(is_a(ACCESS_KEY), keep_start("^A[KS]IA"))
         .when(is_a(SECRET), keep_start("^[A-Za-z_]+ *[=:] *[\"']?"))
-        .when(is_a(DATE), F.when(_iso(value).isNotNull(), _date(value, key)).otherwise(value))
+        .when(is_a(DATE), F.coalesce(_date(value, key), value))
         .when(is_a(ADDRESS), F.when(F.forall(octets, lambda o: o < 256), _address(value, key)).otherwise(value))
         .when(is_a(SOCIAL) | is_a(PHONE) | is_a(INTERNATIONAL), keep_start(r"^(?:\+\d{1,3}(?=\D))?"))
         .when(_luhn_sum(value) % 10 == 0, _card(value, key))
