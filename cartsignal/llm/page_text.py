@@ -26,6 +26,10 @@ MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored
     breadcrumbs toolbar footer comment comments disqus discussion replies respond share sharing social related
     recommended recommendations newsletter subscribe subscription signup login search pagination pager widget
     complementary contentinfo""".split())
+#: An element with such a word in a compound name ("with-sidebar") is main text if it holds this share of the page's text.
+MOST = 2 / 3
+# Elements that a head can hold; any other one ends it, as </head> may be left out.
+HEAD = set("base link meta title style script noscript template".split())
 # Elements that begin a new line.
 BLOCKS = set("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2
     h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -36,47 +40,65 @@ SPREAD = 1.0
 
 
 class _Lines(HTMLParser):
-    """Lines of a page as (region, text, tags, skipped), in page order."""
+    """Lines of a page as (region, doubt, text, tags, skipped), in page order.
+
+    A doubt is an element that only a part of its name marks; ``doubts`` has the one around each.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int, bool]] = []
-        self._open: list[tuple[str, int, bool]] = []  # element, region, skipped
+        self.lines: list[tuple[int, int, str, int, bool]] = []
+        self.doubts = [0]
+        self._open: list[tuple[str, int, int, bool]] = []  # element, region, doubt, skipped
         self._text: list[str] = []
         self._tags = self._regions = 0
 
-    def _state(self) -> tuple[int, bool]:
-        return self._open[-1][1:] if self._open else (0, False)
+    def _state(self) -> tuple[int, int, bool]:
+        return self._open[-1][1:] if self._open else (0, 0, False)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((self._state()[0], text, self._tags, self._state()[1]))
+            region, doubt, skipped = self._state()
+            self.lines.append((region, doubt, text, self._tags, skipped))
             self._tags = 0
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        region, skipped = self._state()
+        if tag == "body" or tag not in HEAD and self._open and self._open[-1][0] == "head":
+            self._end_head()
         if tag in VOID:
             self._text.append(" ")
             self._tags += 1
             if tag == "hr":
                 self._end_line()
             return
-        within = any(t in ARTICLES for t, _, _ in self._open)
+        within = any(t in ARTICLES for t, *_ in self._open)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        skips = tag in SKIPPED or tag == "header" and not within or not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
-        if tag in BLOCKS or skips and not skipped:
+        marked = tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
+        whole = marked and not MARKS.isdisjoint(named.split())
+        doubtful = whole if tag in ARTICLES else marked and not whole
+        skips = tag in SKIPPED or tag == "header" and not within or whole and not doubtful
+        if tag in BLOCKS or (skips or doubtful) and not self._state()[2]:
             self._end_line()
             while tag in BLOCKS and self._open and self._open[-1][0] == "p":
                 self._close(len(self._open) - 1)  # a block ends an open paragraph
-            region, skipped = self._state()
+        region, doubt, skipped = self._state()
         self._tags += 1
         if tag in ARTICLES and not within or tag in REGIONS and not within:
             self._regions += 1
             region = self._regions
-        if tag in BLOCKS or skips or self._open and self._open[-1][2]:
-            self._open.append((tag, region, skipped or skips and tag not in ("html", "body")))
+        inline = doubt and self._open[-1][0] not in BLOCKS
+        if doubtful:
+            self.doubts.append(doubt)
+            doubt = len(self.doubts) - 1
+        if tag in BLOCKS or skips or doubtful or skipped or inline:
+            self._open.append((tag, region, doubt, skipped or skips))
+
+    def _end_head(self) -> None:
+        for place, (tag, *_) in enumerate(self._open):
+            if tag == "head":
+                return self._close(place)
 
     def _close(self, place: int) -> None:
         self._end_line()
@@ -93,6 +115,8 @@ class _Lines(HTMLParser):
                 return  # a stray end tag doesn't end the article around it
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         self._text.append(data)
 
     def close(self) -> None:
@@ -112,6 +136,18 @@ def _threshold(values: np.ndarray) -> float:
     return float(limit)
 
 
+def _left_out(around: list[int], sizes: np.ndarray) -> np.ndarray:
+    """Which doubts to leave out, given the size of the text right in each: those that don't hold most of the page."""
+    held = sizes.copy()
+    for k in range(len(around) - 1, 0, -1):
+        held[around[k]] += held[k]
+    out = held <= MOST * held[0]
+    out[0] = False
+    for k in range(1, len(around)):
+        out[k] |= out[around[k]]
+    return out
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main regions, joined by empty lines."""
     parser = _Lines()
@@ -119,8 +155,10 @@ def main_text(html: str | None) -> str:
     parser.close()
     if not parser.lines:
         return ""
-    regions, texts, tags, skipped = zip(*parser.lines)
+    regions, doubts, texts, tags, skipped = zip(*parser.lines)
     regions, skipped, sizes = np.array(regions), np.array(skipped), np.array([len(t) for t in texts], float)
+    doubts = np.array(doubts)
+    skipped |= _left_out(parser.doubts, np.bincount(doubts, np.where(skipped, 0.0, sizes), len(parser.doubts)))[doubts]
     ratios = np.where(skipped, 0.0, sizes / np.maximum(tags, 1))
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SPREAD) ** 2)

@@ -51,6 +51,16 @@ def test_main_text_leaves_out_everything_around_it():
     ]
 
 
+def test_main_text_survives_open_heads_and_compound_names():
+    text = "<h1>Title</h1><p>A first paragraph that runs on for quite a while.<p>And a second one of about that length."
+    rest = "<div class='cookie-notice'>We use cookies.</div><footer>Imprint</footer>"
+    expected = ["Title", "A first paragraph that runs on for quite a while.", "And a second one of about that length."]
+    for start in ("<html><head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head><title>T</title></head><body>"):
+        for around in ("div", "div class='content with-sidebar'", "article class='post category-social'", "main id=page-widget"):
+            page = f"{start}<{around}>{text}</{around.split()[0]}>{rest}"
+            assert main_text(page).split("\n\n") == expected, page
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain words"), (4, "u", "<p>a<p>b</div>c<"), (4, "u", "<script>x"), (None, "u", "<div>" * 3000 + "deep")]
     found = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
