@@ -4,6 +4,7 @@ The standard library's parser streams a page's events into lines: the text betwe
 elements. Each line has a ratio of text to tags, which a Gaussian smooths over its neighbours,
 and a threshold parts the lines into two clusters, dense and sparse. The decision falls for
 whole regions of the page, so a one-word paragraph of an article stays and a long advert goes.
+Lists, tables, quotes and nested sections go with the region of main text around them.
 """
 
 from __future__ import annotations
@@ -34,24 +35,26 @@ HEAD = set("base link meta title style script noscript template".split())
 BLOCKS = set("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2
     h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-ARTICLES, REGIONS = {"article", "main"}, {"section", "div", "td", "body", "blockquote", "ul", "ol", "table"}
+ARTICLES, REGIONS = {"article", "main"}, {"section", "div", "td", "body"}
 #: Standard deviation of the smoothing, in lines.
 SPREAD = 1.0
 
 
 class _Lines(HTMLParser):
-    """Lines of a page as (region, doubt, text, tags, skipped), in page order.
+    """Lines of a page as (region, doubt, text, tags, skipped, characters in links), in page order.
 
     A doubt is an element that only a part of its name marks; ``doubts`` has the one around each.
+    ``regions`` has the region around each and its element.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, int, str, int, bool]] = []
-        self.doubts = [0]
+        self.lines: list[tuple[int, int, str, int, bool, int]] = []
+        self.doubts, self.regions = [0], [(0, "body")]
         self._open: list[tuple[str, int, int, bool]] = []  # element, region, doubt, skipped
         self._text: list[str] = []
-        self._tags = self._regions = 0
+        self._tags = self._linked = 0
+        self._in_link = False
 
     def _state(self) -> tuple[int, int, bool]:
         return self._open[-1][1:] if self._open else (0, 0, False)
@@ -60,8 +63,9 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             region, doubt, skipped = self._state()
-            self.lines.append((region, doubt, text, self._tags, skipped))
+            self.lines.append((region, doubt, text, self._tags, skipped, self._linked))
             self._tags = 0
+        self._linked = 0
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,9 +89,10 @@ class _Lines(HTMLParser):
                 self._close(len(self._open) - 1)  # a block ends an open paragraph
         region, doubt, skipped = self._state()
         self._tags += 1
-        if tag in ARTICLES and not within or tag in REGIONS and not within:
-            self._regions += 1
-            region = self._regions
+        self._in_link |= tag == "a"
+        if (tag in ARTICLES or tag in REGIONS) and not within:
+            self.regions.append((region, tag))
+            region = len(self.regions) - 1
         inline = doubt and self._open[-1][0] not in BLOCKS
         if doubtful:
             self.doubts.append(doubt)
@@ -106,6 +111,7 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
+        self._in_link &= tag != "a"
         if tag in BLOCKS:
             self._end_line()
         for place in range(len(self._open) - 1, -1, -1):
@@ -118,6 +124,7 @@ class _Lines(HTMLParser):
         if self._open and self._open[-1][0] == "head" and data.strip():
             self._end_head()
         self._text.append(data)
+        self._linked += self._in_link * len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -148,6 +155,36 @@ def _left_out(around: list[int], sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _with_inner_regions(dense: np.ndarray, tree: list[tuple[int, str]], regions: np.ndarray, weight: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The dense regions, and those that belong to the main text around them.
+
+    What is nested in a dense region belongs to it. So does what lies beside dense regions in the
+    smallest block that holds nearly all of them, but not groups of links. The body holds the
+    page's surroundings too, so there only what lies between dense regions belongs to the text.
+    """
+    held = np.where(dense, weight, 0.0)
+    for k in range(len(tree) - 1, 0, -1):
+        held[tree[k][0]] += held[k]
+    block, inside = 0, np.zeros(len(tree), bool)
+    for k in range(1, len(tree)):
+        if tree[k][0] == block and held[k] >= 0.9 * held[0]:
+            block = k
+    for k in range(block, len(tree)):
+        inside[k] = k == block or inside[tree[k][0]]
+    places = np.flatnonzero((dense & inside)[regions])
+    present, starts = np.unique(regions, return_index=True)
+    between = np.zeros(len(tree), bool)
+    between[present] = (starts > places.min(initial=len(regions))) & (starts < places.max(initial=-1))
+    kept = dense.copy()
+    for k in range(1, len(tree)):
+        around, tag = tree[k]
+        if kept[around] and tree[around][1] != "body":
+            kept[k] = True
+        elif weight[k] and (kept[around] or inside[around]) and (tag == "td" or not links[k]):
+            kept[k] |= between[k] or "body" not in (tree[around][1], tree[block][1])
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main regions, joined by empty lines."""
     parser = _Lines()
@@ -155,7 +192,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     if not parser.lines:
         return ""
-    regions, doubts, texts, tags, skipped = zip(*parser.lines)
+    regions, doubts, texts, tags, skipped, linked = zip(*parser.lines)
     regions, skipped, sizes = np.array(regions), np.array(skipped), np.array([len(t) for t in texts], float)
     doubts = np.array(doubts)
     skipped |= _left_out(parser.doubts, np.bincount(doubts, np.where(skipped, 0.0, sizes), len(parser.doubts)))[doubts]
@@ -165,10 +202,12 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), "valid")
     # A region is as dense as the average character in it.
     kept = np.where(skipped, 0.0, sizes)
-    weight = np.bincount(regions, kept)
-    density = np.bincount(regions, kept * smooth) / np.maximum(weight, 1)
+    n_regions = len(parser.regions)
+    weight = np.bincount(regions, kept, n_regions)
+    density = np.bincount(regions, kept * smooth, n_regions) / np.maximum(weight, 1)
     limit = min(_threshold(smooth), density.max())
-    chosen = (density >= limit)[regions] & ~skipped
+    links = np.bincount(regions, np.where(skipped, 0, linked), n_regions) > weight / 2
+    chosen = _with_inner_regions((density >= limit) & (weight > 0), parser.regions, regions, weight, links)[regions] & ~skipped
     return "\n\n".join(t for t, c in zip(texts, chosen) if c)
 
 

@@ -61,6 +61,22 @@ def test_main_text_survives_open_heads_and_compound_names():
             assert main_text(page).split("\n\n") == expected, page
 
 
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<div><div class=top><a href=/>Home</a> <a href=/b>News</a></div><div id=text>{}</div></div>"])
+def test_short_parts_stay_in_the_main_text(around):
+    long = "".join(f"<p>{'Some words of a long paragraph. ' * 14}" for _ in range(2))
+    items = [f"Item {k} of a list with rather short items" for k in range(6)]
+    parts = [
+        "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>",
+        "<table><tr><th>Year</th><td>1990</td><td><a href=/x>Ten</a></td></tr></table>",
+        "<blockquote>Short.</blockquote>",
+        "<section><h2>Part</h2><p>Brief.</p></section>",
+    ]
+    for inner in (long + long.join(parts) + long, f"<section>{long}</section>{parts[3]}<section>{long}</section>"):
+        found = main_text(around.format(inner)).split("\n\n")
+        assert "Home News" not in found and {"Part", "Brief."} <= set(found)
+        assert parts[0] not in inner or {*items, "Year", "1990", "Ten", "Short."} <= set(found)
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain words"), (4, "u", "<p>a<p>b</div>c<"), (4, "u", "<script>x"), (None, "u", "<div>" * 3000 + "deep")]
     found = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
