@@ -4,65 +4,66 @@ from __future__ import annotations
 
 import re
 
-# Licence label, and a pattern of the words that name it. Versions are written "2 0".
+# Licence label, how its name can begin after any "gnu" or the like, and a pattern of the words that
+# name it. A text without any of these beginnings isn't searched for the name. Versions are written "2 0".
 NAMES = [
-    ("mit", r"(?:mit|expat|x11)"),
-    ("mit-0", r"mit (?:no attribution|0)"),
-    ("isc", r"isc"),
-    ("0bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
-    ("bsd-2-clause", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)"),
-    ("bsd-3-clause", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)"),
-    ("bsd-4-clause", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)"),
-    ("bsd", r"(?:bsd|berkeley software distribution)"),
-    ("apache-1.1", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("apache-2.0", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    ("apache", r"apache(?: software)?"),
-    ("gpl-1.0", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?1(?: 0)?"),
-    ("gpl-2.0", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?2(?: 0)?"),
-    ("gpl-3.0", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?3(?: 0)?"),
-    ("gpl", r"(?:gnu )?(?:gpl|general public)"),
-    ("lgpl-2.0", r"(?:gnu )?(?:lgpl|library general public license)(?: version| v)? ?v?2(?: 0)?"),
-    ("lgpl-2.1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?2 1"),
-    ("lgpl-3.0", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?3(?: 0)?"),
-    ("lgpl", r"(?:gnu )?(?:lgpl|lesser general public|library general public)"),
-    ("agpl-3.0", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
-    ("agpl", r"(?:gnu )?(?:agpl|affero general public)"),
-    ("gfdl", r"(?:gnu )?(?:gfdl|free documentation)"),
-    ("mpl-1.1", r"(?:mpl|mozilla public license)(?: version)? 1 1"),
-    ("mpl-2.0", r"(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
-    ("mpl", r"(?:mpl|mozilla public)"),
-    ("epl-1.0", r"(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
-    ("epl-2.0", r"(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
-    ("epl", r"(?:epl|eclipse public)"),
-    ("cddl", r"(?:cddl|common development and distribution)"),
-    ("cpl", r"(?:cpl|common public)"),
-    ("eupl", r"(?:eupl|european union public)"),
-    ("ms-pl", r"(?:ms pl|microsoft public)"),
-    ("ms-rl", r"(?:ms rl|microsoft reciprocal)"),
-    ("artistic-1.0", r"artistic(?: license)? 1(?: 0)?"),
-    ("artistic-2.0", r"artistic(?: license)? 2(?: 0)?"),
-    ("artistic", r"(?:perl )?artistic"),
-    ("bsl-1.0", r"boost(?: software)?(?: license)?(?: 1 0)?"),
-    ("busl-1.1", r"(?:busl|business source)(?: license)?(?: 1 1)?"),
-    ("sspl-1.0", r"(?:sspl|server side public)(?: license)?(?: v?1)?"),
-    ("elastic-2.0", r"elastic(?: license)?(?: 2 0)?"),
-    ("polyform-noncommercial", r"polyform noncommercial"),
-    ("zlib", r"(?:zlib(?: libpng)?|libpng)"),
-    ("openssl", r"(?:openssl|ssleay)"),
-    ("php", r"php"),
-    ("psf-2.0", r"(?:psf|python software foundation)"),
-    ("ruby", r"ruby"),
-    ("postgresql", r"postgresql"),
-    ("ncsa", r"(?:ncsa|university of illinois)"),
-    ("ofl-1.1", r"(?:ofl|sil open font)(?: license)?(?: 1 1)?"),
-    ("odbl", r"(?:odbl|open database)"),
-    ("odc-by", r"(?:odc by|open data commons attribution)"),
-    ("cdla-permissive", r"(?:cdla permissive|community data license agreement permissive)"),
-    ("openrail", r"(?:bigscience |creativeml )?open ?rail(?: m)?"),
-    ("wtfpl", r"(?:wtfpl|do what the fuck you want to public)"),
-    ("unlicense", r"unlicense"),
-    ("public-domain", r"public domain"),
-    ("proprietary", r"(?:proprietary|commercial)"),
+    ("mit", "mit|expat|x11", r"(?:mit|expat|x11)"),
+    ("mit-0", "mit", r"mit (?:no attribution|0)"),
+    ("isc", "isc", r"isc"),
+    ("0bsd", "0bsd|zero clause bsd|bsd zero clause", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
+    ("bsd-2-clause", "bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)"),
+    ("bsd-3-clause", "bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)"),
+    ("bsd-4-clause", "bsd 4 clause|4 clause bsd|four clause bsd|original bsd", r"(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)"),
+    ("bsd", "bsd|berkeley software distribution", r"(?:bsd|berkeley software distribution)"),
+    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
+    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("apache", "apache", r"apache(?: software)?"),
+    ("gpl-1.0", "gpl|general public license", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?1(?: 0)?"),
+    ("gpl-2.0", "gpl|general public license", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?2(?: 0)?"),
+    ("gpl-3.0", "gpl|general public license", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?v?3(?: 0)?"),
+    ("gpl", "gpl|general public", r"(?:gnu )?(?:gpl|general public)"),
+    ("lgpl-2.0", "lgpl|library general public license", r"(?:gnu )?(?:lgpl|library general public license)(?: version| v)? ?v?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl|lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?2 1"),
+    ("lgpl-3.0", "lgpl|lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?3(?: 0)?"),
+    ("lgpl", "lgpl|lesser general public|library general public", r"(?:gnu )?(?:lgpl|lesser general public|library general public)"),
+    ("agpl-3.0", "agpl|affero general public license", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
+    ("agpl", "agpl|affero general public", r"(?:gnu )?(?:agpl|affero general public)"),
+    ("gfdl", "gfdl|free documentation", r"(?:gnu )?(?:gfdl|free documentation)"),
+    ("mpl-1.1", "mpl|mozilla public license", r"(?:mpl|mozilla public license)(?: version)? 1 1"),
+    ("mpl-2.0", "mpl|mozilla public license", r"(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
+    ("mpl", "mpl|mozilla public", r"(?:mpl|mozilla public)"),
+    ("epl-1.0", "epl|eclipse public license", r"(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
+    ("epl-2.0", "epl|eclipse public license", r"(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
+    ("epl", "epl|eclipse public", r"(?:epl|eclipse public)"),
+    ("cddl", "cddl|common development and distribution", r"(?:cddl|common development and distribution)"),
+    ("cpl", "cpl|common public", r"(?:cpl|common public)"),
+    ("eupl", "eupl|european union public", r"(?:eupl|european union public)"),
+    ("ms-pl", "ms pl|microsoft public", r"(?:ms pl|microsoft public)"),
+    ("ms-rl", "ms rl|microsoft reciprocal", r"(?:ms rl|microsoft reciprocal)"),
+    ("artistic-1.0", "artistic", r"artistic(?: license)? 1(?: 0)?"),
+    ("artistic-2.0", "artistic", r"artistic(?: license)? 2(?: 0)?"),
+    ("artistic", "artistic", r"(?:perl )?artistic"),
+    ("bsl-1.0", "boost", r"boost(?: software)?(?: license)?(?: 1 0)?"),
+    ("busl-1.1", "busl|business source", r"(?:busl|business source)(?: license)?(?: 1 1)?"),
+    ("sspl-1.0", "sspl|server side public", r"(?:sspl|server side public)(?: license)?(?: v?1)?"),
+    ("elastic-2.0", "elastic", r"elastic(?: license)?(?: 2 0)?"),
+    ("polyform-noncommercial", "polyform noncommercial", r"polyform noncommercial"),
+    ("zlib", "zlib|libpng", r"(?:zlib(?: libpng)?|libpng)"),
+    ("openssl", "openssl|ssleay", r"(?:openssl|ssleay)"),
+    ("php", "php", r"php"),
+    ("psf-2.0", "psf|python software foundation", r"(?:psf|python software foundation)"),
+    ("ruby", "ruby", r"ruby"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("ncsa", "ncsa|university of illinois", r"(?:ncsa|university of illinois)"),
+    ("ofl-1.1", "ofl|sil open font", r"(?:ofl|sil open font)(?: license)?(?: 1 1)?"),
+    ("odbl", "odbl|open database", r"(?:odbl|open database)"),
+    ("odc-by", "odc by|open data commons attribution", r"(?:odc by|open data commons attribution)"),
+    ("cdla-permissive", "cdla permissive|community data license agreement permissive", r"(?:cdla permissive|community data license agreement permissive)"),
+    ("openrail", "open", r"(?:bigscience |creativeml )?open ?rail(?: m)?"),
+    ("wtfpl", "wtfpl|do what the fuck you want to public", r"(?:wtfpl|do what the fuck you want to public)"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("public-domain", "public domain", r"public domain"),
+    ("proprietary", "proprietary|commercial", r"(?:proprietary|commercial)"),
 ]
 
 # Creative Commons: the same wording for every set of terms and every version.
@@ -80,24 +81,22 @@ WORDINGS = [
 ]
 
 
-def _keywords(name: str) -> list[str]:
-    """How a name that this pattern matches can begin; a text without any of these can't hold it."""
-    needed = re.sub(r"^\(\?:[^()]*\)\?", "", name)
-    choices = re.match(r"\(\?:([^()]*)", needed)
-    return [" " + re.match(r"(?:[a-z0-9 ](?!\?))*", c)[0] for c in (choices[1].split("|") if choices else [needed])]
+def names() -> list[tuple[str, list[str], str]]:
+    """(label, beginnings, pattern) of every licence's name."""
+    found = [(label, [f" {b}" for b in beginnings.split("|")], name) for label, beginnings, name in NAMES]
+    for terms in CC_TERMS:
+        spelled = " ".join(CC_WORDS[t] for t in terms.split())
+        cc = rf"(?:cc {terms}|creative commons {spelled}|creative commons {terms})"
+        beginnings = [f" cc {terms}", " creative commons attribution", f" creative commons {terms}"]
+        found += [(f"cc-{terms} {v}".replace(" ", "-", terms.count(" ") + 1).replace(" ", "."), beginnings, rf"{cc} {v}") for v in CC_VERSIONS]
+        found.append((f"cc-{terms}".replace(" ", "-"), beginnings, cc))
+    return found + [("cc0-1.0", [" cc0", " creative commons zero"], r"(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?")]
 
 
 def rules() -> list[tuple[str, int, float, str, list[str], str]]:
     """(label, priority, score, keyword, name_keywords, pattern) for every licence and wording."""
-    names = list(NAMES)
-    for terms in CC_TERMS:
-        spelled = " ".join(CC_WORDS[t] for t in terms.split())
-        cc = rf"(?:cc {terms}|creative commons {spelled}|creative commons {terms})"
-        names += [(f"cc-{terms} {v}".replace(" ", "-", terms.count(" ") + 1).replace(" ", "."), rf"{cc} {v}") for v in CC_VERSIONS]
-        names.append((f"cc-{terms}".replace(" ", "-"), cc))
-    names.append(("cc0-1.0", r"(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"))
     return [
-        (label, rank, score, keyword, _keywords(name), wording.replace("{}", name))
-        for label, name in names
+        (label, rank, score, keyword, beginnings, wording.replace("{}", name))
+        for label, beginnings, name in names()
         for rank, score, keyword, wording in WORDINGS
     ]
