@@ -15,7 +15,11 @@ from cartsignal.llm.license_rules import rules
 
 #: Phrases whose places are always reported, and their labels.
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-STEMS = " spdx |licen[sc]| (?:released|distributed|published|available|provided|redistributed) under "
+STEMS = (
+    "licen[sc]| (?:spdx|permission|redistributions?|public domain|(?:this|the) software|this (?:document|file|notice|product|stuff)"
+    "|altered source|as perl itself|what the fuck|waived all copyright|remotely through|the mpl|as a service|proprietary information"
+    "|(?:released|distributed|published|available|provided|redistributed) under) "
+)
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
