@@ -17,21 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartsignal.llm.tiles import in_blocks, tiles
 from cartsignal.session import stored
 
 #: Vectors in a block, and surviving pairs computed at once.
 BLOCK, PAIRS = 2048, 1 << 16
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows (dimension, block, ids, values): the vectors of a block one after the other."""
-    counted = vectors.groupBy("dimension").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))
-    block = F.pmod(F.monotonically_increasing_id(), F.col("blocks"))
-    placed = vectors.join(counted, "dimension").withColumn("block", block)
-    rows = placed.groupBy("dimension", "blocks", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-    return rows.select("dimension", "blocks", "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("values"))
-
-
 def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors as 8-bit integers, the scale of each, and how far each is off."""
     unit = vectors / np.abs(vectors).max(1, keepdims=True)
@@ -92,24 +84,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     )
     usable = usable.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite).distinct()
     usable = stored(usable.withColumn("dimension", F.size("vector")), "vectors")
-    queries = _blocks(usable.where("query"), BLOCK).select("dimension", "blocks", "block", F.col("ids").alias("query_ids"), F.col("values").alias("queries"))
-    # Each block of candidates meets each block of queries once, under the number of the latter.
-    counts = queries.groupBy("dimension").agg(F.max("blocks").alias("query_blocks"))
-    candidates = _blocks(usable, BLOCK).drop("blocks", "block").join(counts, "dimension")
-    candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_blocks") - 1)))
-    tiles = candidates.join(queries.drop("blocks"), ["dimension", "block"])
+    queries = in_blocks(usable.where("query"), BLOCK, "vec_id")
+    pairs = tiles(queries, in_blocks(usable, BLOCK, "vec_id"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, list[tuple[float, int]]] = {}
+        columns = ("query_vec_id", "query_values", "vec_id", "values")
         for batch in batches:
             for row in range(batch.num_rows):
-                query_ids, queries, ids, values = (batch[c][row].values.to_numpy() for c in ("query_ids", "queries", "ids", "values"))
+                query_ids, queries, ids, values = (batch[c][row].values.to_numpy() for c in columns)
                 search_tile(queries.reshape(len(query_ids), -1), query_ids, values.reshape(len(ids), -1), ids, k, heaps)
         rows = [(query, -i, score) for query, heap in heaps.items() for score, i in heap]
-        columns = list(zip(*rows)) or [(), (), ()]
+        found = list(zip(*rows)) or [(), (), ()]
         names, types = ("query_id", "vec_id", "score"), (pa.int64(), pa.int64(), pa.float64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(found, types)], names=names)
 
-    found = tiles.select("query_ids", "queries", "ids", "values").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -14,6 +14,7 @@ from cartsignal.llm.mixing import mix_sizes
 from cartsignal.llm.neighbours import nearest
 from cartsignal.llm.packing import pack
 from cartsignal.llm.page_text import extract_pages
+from cartsignal.llm.phrases import collocations
 from cartsignal.llm.pseudonyms import pseudonymise_documents
 from cartsignal.llm.simhash import near_duplicates
 from cartsignal.llm.token_files import read_token_files, write_token_files
@@ -78,3 +79,8 @@ def good_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that are probably of the highest grade, and how sure that is."""
     chosen = select_by_grade(_table(spark, tables, "documents").select("doc_id", "text"), _table(spark, tables, "labels"))
     return chosen.select("doc_id", "grading.expected_grade", "grading.tail_probability")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words most belong together."""
+    return collocations(_table(spark, tables, "documents"), least=10, longest=3, inside_percent=50, top=2000)
