@@ -7,8 +7,8 @@ is frequent, longer phrases that hold it are possible after all, and a further p
 those; this goes on until no pass finds more. All counts are those of the whole table,
 whatever the sample holds.
 
-The proposed phrases are shared with the workers as bit tables of a fixed size. Two phrases that
-fall on one bit only cause more phrases to be counted, never fewer.
+The proposed phrases are shared with the workers as bit tables, whose size has a limit. Two phrases
+that fall on one bit only cause more phrases to be counted, never fewer.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from cartsignal.session import stored
 
-#: Bits in a table of phrases, and in one of the rows that it is gathered from.
-TABLE_BITS, ROW_BITS = 1 << 27, 1 << 15
+#: Bits for each phrase in a table, in all of a table at most, and in one of the rows that it is gathered from.
+PHRASE_BITS, MOST_BITS, ROW_BITS = 32, 1 << 27, 1 << 15
 #: One document in so many is in the sample, where a phrase needs so many occurrences to be proposed.
 SAMPLE_ONE_IN, SAMPLE_LEAST = 8, 2
 #: Phrases of one language that are ranked together at first.
@@ -150,7 +150,9 @@ def _count(texts: DataFrame, longest: int, proposed: Broadcast, counted: list[Br
 
 def _tables(counts: DataFrame, longest: int) -> list[np.ndarray]:
     """A bit table for each size below ``longest``, with the bits of the phrases in ``counts`` set."""
-    shift = 64 - TABLE_BITS.bit_length() + 1
+    shorter = counts.where(F.col("size").between(1, longest - 1)).select("lang", "size", "phrase")
+    size_bits = min(MOST_BITS, max(ROW_BITS, 1 << (PHRASE_BITS * shorter.count()).bit_length()))
+    shift = 64 - size_bits.bit_length() + 1
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,9 +163,8 @@ def _tables(counts: DataFrame, longest: int) -> list[np.ndarray]:
                 found = (reduce(_longer_hashes, hashes[1:], hashes[0]) >> np.uint64(shift)).astype(np.int64)
                 yield pa.record_batch([pa.array([size] * len(found), pa.int32()), pa.array(found)], names=["size", "bit"])
 
-    shorter = counts.where(F.col("size").between(1, longest - 1)).select("lang", "size", "phrase")
     rows = shorter.mapInArrow(bits, "size int, bit long").groupBy("size", F.expr(f"bit div {ROW_BITS}").alias("row"))
-    tables = [np.zeros(TABLE_BITS // 8, np.uint8) for _ in range(1, longest)]
+    tables = [np.zeros(size_bits // 8, np.uint8) for _ in range(1, longest)]
     # At most one row for every ROW_BITS bits of a table, whatever the data.
     for r in rows.agg(F.bitmap_construct_agg(F.col("bit") % ROW_BITS).alias("bits")).collect():
         start = r["row"] * ROW_BITS // 8
@@ -171,6 +172,13 @@ def _tables(counts: DataFrame, longest: int) -> list[np.ndarray]:
     return tables
 
 
+def _adds(new: np.ndarray, old: np.ndarray) -> bool:
+    """Whether ``new`` holds a hash that ``old`` doesn't; a bit of a smaller table stands for several of a larger one."""
+    new, old = (np.unpackbits(t, bitorder="little") for t in (new, old))
+    new = new.reshape(len(old), -1).any(1) if len(new) > len(old) else np.repeat(new, len(old) // len(new))
+    return bool((new & ~old.astype(bool)).any())
+
+
 def _frequent(texts: DataFrame, least: int, longest: int, proposed: list[np.ndarray]) -> DataFrame:
     """Exact counts of all phrases with at least ``least`` occurrences in ``texts``."""
     share, passes, found = texts.sparkSession.sparkContext.broadcast, [], None
@@ -179,7 +187,7 @@ def _frequent(texts: DataFrame, least: int, longest: int, proposed: list[np.ndar
         counts = stored(counts.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
         passes, found = [*passes, table], counts if found is None else found.unionByName(counts)
         now = _tables(found, longest)
-        if not any((new & ~old).any() for new, old in zip(now, proposed)):
+        if not any(map(_adds, now, proposed)):
             return found
         proposed = now
 
@@ -194,7 +202,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3) -> Data
     """
     texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-    nothing = [np.zeros(TABLE_BITS // 8, np.uint8) for _ in range(1, longest)]
+    nothing = [np.zeros(ROW_BITS // 8, np.uint8) for _ in range(1, longest)]
     proposed = _tables(_frequent(sample, SAMPLE_LEAST, longest - 1, nothing[1:]), longest) if longest > 2 else nothing
     return _frequent(texts, least, longest, proposed)
 
