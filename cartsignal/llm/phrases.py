@@ -30,6 +30,8 @@ from cartsignal.session import stored
 PHRASE_BITS, MOST_BITS, ROW_BITS = 32, 1 << 27, 1 << 15
 #: One document in so many is in the sample, where a phrase needs so many occurrences to be proposed.
 SAMPLE_ONE_IN, SAMPLE_LEAST = 8, 2
+#: Bytes of text that a worker splits into words at once, unless a single text is longer.
+SLICE_BYTES = 1 << 24
 #: Phrases of one language that are ranked together at first.
 RANK_ROWS = 200_000
 
@@ -141,9 +143,11 @@ def _count(texts: DataFrame, longest: int, proposed: Broadcast, counted: list[Br
             langs = batch["lang"].dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 rows = batch["text"].filter(pc.equal(langs.indices, code))
-                for size, phrases, n in of_language(lang, rows):
-                    same = [pa.array([x] * len(n), t) for x, t in ((lang, pa.string()), (size, pa.int32()))]
-                    yield pa.record_batch([*same, phrases.cast(pa.string()), pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
+                bytes_so_far = pc.cumulative_sum(pc.binary_length(rows).cast(pa.int64()).fill_null(0)).to_numpy()
+                for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(bytes_so_far // SLICE_BYTES)) + 1):
+                    for size, phrases, n in of_language(lang, rows.slice(part[0], len(part))):
+                        same = [pa.array([x] * len(n), t) for x, t in ((lang, pa.string()), (size, pa.int32()))]
+                        yield pa.record_batch([*same, phrases.cast(pa.string()), pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
 
     return texts.mapInArrow(count, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
