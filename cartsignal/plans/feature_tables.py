@@ -1,9 +1,9 @@
 """All features of one window, one table per grain (user, SKU, pair).
 
 A window is prepared once: the cleaning lists are built from rows before the
-window end (so nothing from the future leaks in), the window's events and the
-pair base counts are stored, and every feature of the three grains is built
-from them. Tables of one grain are joined on their key, which each aggregate
+window end (so nothing from the future leaks in), the window's cleaned events are
+read from the log once and stored with the pair base counts, and every feature of the
+three grains is built from them. Tables of one grain are joined on their key, which each aggregate
 already hash-partitions, so those joins add no shuffle of their own.
 """
 
@@ -29,7 +29,7 @@ class PreparedWindow:
     window: DateWindow
     sub_window: DateWindow
     clean: DataFrame  # the cleaned log, all times
-    events: DataFrame  # cleaned events of the window
+    events: DataFrame  # cleaned events of the window, stored
     base: DataFrame  # pair summary of the window, stored
     days: DataFrame  # (pair, day) counts of the window, stored
     pair_decayed: DataFrame  # decayed pair sums over the sub-window, stored
@@ -45,7 +45,6 @@ class PreparedWindow:
 
 
 
-
 def default_sub_window(window: DateWindow, days: int = 7) -> DateWindow:
     return DateWindow(max(window.start, window.end - dt.timedelta(days=days)), window.end)
 
@@ -60,7 +59,7 @@ def prepare_window(
     actions = valid_actions(tables.actions)
     lists = lists or ops.exclusions(actions, cfg, as_of=window.end)
     clean = ops.clean_actions(actions, cfg, lists=lists)
-    events = ops.action_window(clean, window.start, window.end)
+    events = stored(ops.action_window(clean, window.start, window.end), "window-events")
     base = stored(ops.pair_summary(events, cfg), "pair-summary")
     days = stored(ops.pair_days(events, cfg), "pair-days")
     sub = sub_window or default_sub_window(window)
@@ -68,6 +67,11 @@ def prepare_window(
     return PreparedWindow(window, sub, clean, events, base, days, stored(decayed, "pair-decayed"), lists)
 
 
+def candidates(w: PreparedWindow) -> DataFrame:
+    """Pairs with a target-category event, from the stored pair summary instead of the log."""
+    return w.base.where(F.col("target_events") > 0).select(*PAIR, F.col("target_events").alias("n_events"))
+
+
 def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c not in keys])
 

@@ -11,13 +11,18 @@ string while an unquoted one is NULL.
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from cartsignal.config import DateWindow
+from cartsignal.functions import date_lit
 from cartsignal.session import apply_job_conf
 from cartsignal.sources.tables import ACTIONS_SCHEMA, COMMENTS_SCHEMA, PRODUCTS_SCHEMA, USERS_SCHEMA
 from cartsignal.operators.users import AGE_CODES
@@ -88,24 +93,47 @@ class Ingested:
     side: DataFrame  # quarantine rows or a data report
 
 
-def _write_dynamic(df: DataFrame, path: str, partition: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they are,
-    and a failed run leaves the previous version of its partitions readable."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+LOADS = "source string, load string, number long"
+
+
+def _current_loads(spark: SparkSession, table_path: str) -> tuple[dict[str, str], int]:
+    """The load that holds each source file's rows now (one small entry a file), and the last load's number."""
+    try:
+        rows = spark.read.schema(LOADS).parquet(os.path.join(table_path, "_loads")).collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    ordered = sorted(rows, key=lambda r: r["number"])
+    return {r["source"]: r["load"] for r in ordered}, ordered[-1]["number"] if ordered else 0
+
+
+def read_ingested(spark: SparkSession, table_path: str, window: DateWindow | None = None) -> DataFrame:
+    """The events of every source file's latest load; with ``window``, only the folders of its dates are read."""
+    loads, _ = _current_loads(spark, table_path)
+    schema = StructType([*ACTIONS_SCHEMA.fields, StructField("dt", DateType()), StructField("load", StringType())])
+    rows = spark.read.schema(schema).parquet(table_path).where(F.col("load").isin([*loads.values()])).drop("load")
+    if window:
+        rows = rows.where((F.col("dt") >= date_lit(window.start)) & (F.col("dt") < date_lit(window.end)))
+    return rows
 
 
 def ingest_action_logs(spark: SparkSession, paths: list[str], table_path: str, quarantine_path: str) -> Ingested:
-    """Loads the logs into a table partitioned by ``dt`` and source file; rows without a
-    readable user, SKU or time go to a quarantine table with a reason, partitioned by source file.
+    """Loads the logs into a table partitioned by ``dt``; rows without a readable user, SKU or
+    time go to a quarantine table with a reason.
 
-    A file is known by its path. Loading it again replaces its own rows and no others, so late
-    rows that another month's file holds for the same date stay.
+    A file is known by its path. Each load writes new folders, and a list beside the table names
+    the load that counts for every file. Loading a file again thus replaces all of its rows, also on
+    dates and in the quarantine where it has none any more, and no rows of other files. A load that stops early
+    changes nothing. Folders of replaced loads stay until the table's owner removes them.
     """
+    known, number = _current_loads(spark, table_path)
+    loads = {p.rstrip("/"): uuid.uuid4().hex for p in paths}
     logs = reduce(
         DataFrame.unionByName,
         [
-            bind_by_name(read_csv_text(spark, p), ACTIONS_SCHEMA).withColumn("source", F.lit(p.rstrip("/")))
-            for p in paths
+            bind_by_name(read_csv_text(spark, p), ACTIONS_SCHEMA).withColumns({"source": F.lit(p), "load": F.lit(load)})
+            for p, load in loads.items()
         ],
     )
     keyed = F.col("user_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("time").isNotNull()
@@ -116,11 +144,14 @@ def ingest_action_logs(spark: SparkSession, paths: list[str], table_path: str, q
         .otherwise(F.lit("null_time"))
     )
     bad = logs.where(~keyed).withColumn("reason", reason)
-    _write_dynamic(good, table_path, ["dt", "source"])
-    _write_dynamic(bad, quarantine_path, ["source"])
+    good.write.mode("append").partitionBy("dt", "load").parquet(table_path)
+    bad.write.mode("append").partitionBy("load").parquet(quarantine_path)
+    entries = spark.createDataFrame([(p, load, number + 1) for p, load in loads.items()], LOADS)
+    entries.coalesce(1).write.mode("append").parquet(os.path.join(table_path, "_loads"))
+
+    current = F.col("load").isin([*(known | loads).values()])
     # Declared schemas: a clean log writes no quarantine file that could tell its columns.
-    table = spark.read.schema(good.schema).parquet(table_path).select(*ACTIONS_SCHEMA.fieldNames(), "dt")
-    return Ingested(table, spark.read.schema(bad.schema).parquet(quarantine_path))
+    return Ingested(read_ingested(spark, table_path), spark.read.schema(bad.schema).parquet(quarantine_path).where(current).drop("load"))
 
 
 def ingest_users(spark: SparkSession, path: str, table_path: str, encoding: str = "GB18030") -> Ingested:

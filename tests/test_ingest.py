@@ -1,11 +1,13 @@
 """CSV ingest: columns bound by header name, decimal ids, GB18030 text kept exactly,
 quarantine of keyless rows, and reruns that replace rather than duplicate."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from cartsignal.config import DateWindow
 from cartsignal.sources import ingest
 
 # Made-up monthly logs for the test; the second lists its columns in another order.
@@ -77,3 +79,17 @@ def test_months_loaded_one_by_one_keep_late_rows(spark):
         last = ingest.ingest_action_logs(spark, [_write(src, "03.csv", LATE)], table_path, quarantine_path)
         assert sorted(r.user_id for r in last.table.collect()) == [1, 1, 5, 6, 8]
         assert sorted(r.reason for r in last.side.collect()) == ["null_sku", "null_time"]
+
+
+def test_corrected_file_leaves_no_row_that_it_lacks(spark):
+    src = tempfile.mkdtemp(prefix="ingest-src-", dir="/tmp")
+    table_path, quarantine_path = os.path.join(src, "actions"), os.path.join(src, "quarantine")
+    april = _write(src, "04.csv", CLEAN)
+    ingest.ingest_action_logs(spark, [_write(src, "03.csv", LATE), april], table_path, quarantine_path)
+    header, one, *_ = LATE.splitlines()
+    last = ingest.ingest_action_logs(spark, [_write(src, "03.csv", f"{header}\n{one}\n")], table_path, quarantine_path)
+    assert sorted(r.user_id for r in last.table.collect()) == [5, 8] and last.side.count() == 0
+    march = DateWindow(dt.date(2016, 2, 1), dt.date(2016, 3, 1))
+    assert [r.user_id for r in ingest.read_ingested(spark, table_path, march).collect()] == [5]
+    last = ingest.ingest_action_logs(spark, [_write(src, "03.csv", f"{header}\n")], table_path, quarantine_path)
+    assert [r.user_id for r in last.table.collect()] == [8]
