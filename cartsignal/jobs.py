@@ -221,6 +221,17 @@ def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return ops.candidate_pairs(window_events(spark, folder, as_of=FEATURE_WINDOW.end))
 
 
+def unseen_item_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten catalogue items per user that the user hasn't touched, from users of the same items."""
+    return ops.unseen_item_candidates(candidate_pairs(spark, folder), tables(spark, folder).products)
+
+
+def candidate_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the next five days' purchases that candidate pairs hold, per length of lookback."""
+    t, end = tables(spark, folder), FEATURE_WINDOW.end
+    return ops.candidate_recall(cleaned(t, as_of=end), t.products, end)
+
+
 # Approximate sizes -----------------------------------------------------------
 
 def sku_audience_size_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +344,26 @@ def model_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return cross_validate(spark, build(tables(spark, folder), FEATURE_WINDOW, LABEL_WINDOW))
 
 
+def forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts made on 1, 6 and 11 April 2016 beside the orders of the five days after."""
+    from cartsignal.plans.backtest import forward_backtest as test
+    from cartsignal.session import lasting_path
+
+    t, cuts = tables(spark, folder), [dt.date(2016, 4, day) for day in (1, 6, 11)]
+    return test(spark, t, lasting_path(spark, "features", folder), cuts)
+
+
+def feature_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each training feature alone finds buyers, and its shift until the candidates of 15 April 2016."""
+    from cartsignal.plans.feature_tables import prepare_window
+    from cartsignal.plans.screening import feature_screening as screen
+    from cartsignal.plans.training import candidate_features
+
+    t = tables(spark, folder)
+    latest = prepare_window(t, DateWindow(dt.date(2016, 3, 15), dt.date(2016, 4, 16)))
+    return screen(pair_training_set(spark, folder), candidate_features(latest, t))
+
+
 def prediction_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Scores a simple rule against the labels: a pair is predicted to buy when it
     added a target-category SKU to the cart in the last three days of the feature
@@ -426,6 +457,17 @@ def stream_user_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, folder, "stream-daily", lambda p: st.stream_user_daily_counts(spark, _log_source(folder), p), ["user_id", "dt"])
 
 
+def stream_open_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items still in users' carts. A later run on the same tables goes on where an earlier one stopped."""
+    from cartsignal import streaming as st
+    from cartsignal.session import lasting_path
+
+    apply_job_conf(spark)
+    paths = st.StreamPaths.under(lasting_path(spark, "stream", folder), "open-carts")
+    st.run_until_caught_up([st.stream_open_carts(spark, _log_source(folder), paths)])
+    return st.open_carts_view(st.read_latest(spark, paths.output, ["user_id", "sku_id"]))
+
+
 def stream_heavy_nonbuyers(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal import streaming as st
     from cartsignal.streaming.log_stream import heavy_nonbuyers_view

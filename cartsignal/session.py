@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,6 +74,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def lasting_path(spark: SparkSession, name: str, tables: str) -> str:
+    """A folder for what runs on ``tables`` keep for later runs: stored features, a stream's progress.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, where every session finds it again;
+    without that setting, it lasts as long as the session's temporary folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(base, f"{name}-{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

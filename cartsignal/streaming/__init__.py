@@ -2,10 +2,12 @@
 
 from cartsignal.streaming.log_stream import (
     StreamPaths,
+    open_carts_view,
     read_latest,
     run_until_caught_up,
     stream_heavy_nonbuyers,
     stream_ingest_actions,
+    stream_open_carts,
     stream_pair_action_counts,
     stream_purchase_labels,
     stream_sku_action_mix,
