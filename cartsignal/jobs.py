@@ -232,6 +232,45 @@ def candidate_recall(spark: SparkSession, folder: str) -> DataFrame:
     return ops.candidate_recall(cleaned(t, as_of=end), t.products, end)
 
 
+# Journeys -----------------------------------------------------------------------
+
+# The whole days that the log covers.
+LOG_WINDOW = DateWindow(dt.date(2016, 2, 1), dt.date(2016, 4, 16))
+
+
+def shopping_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's shopping visits, parted by more than 30 quiet minutes."""
+    return ops.shopping_sessions(clean_actions(spark, folder))
+
+
+def funnel_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Where shoppers of each item drop out between browsing, cart and order."""
+    return _out(ops.funnel_paths(clean_actions(spark, folder)))
+
+
+def module_order_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page modules lead to orders, by the buyer's last click on the item."""
+    return _out(ops.module_order_credit(clean_actions(spark, folder)))
+
+
+def time_to_order_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon first interest turns into an order, per brand."""
+    return _out(ops.time_to_order_curve(clean_actions(spark, folder), LOG_WINDOW.start, LOG_WINDOW.end))
+
+
+def event_review_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rates of each item while its latest known review was bad, good or missing."""
+    return _out(ops.event_review_asof(clean_actions(spark, folder), tables(spark, folder).comments))
+
+
+def item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected orders of each catalogue item in five days from 1, 6, 11 and 16 April 2016."""
+    from cartsignal.plans.demand import item_demand_forecast as forecast
+
+    t = tables(spark, folder)
+    return _out(forecast(t.actions, t.products, [dt.date(2016, 4, day) for day in (1, 6, 11, 16)]))
+
+
 # Approximate sizes -----------------------------------------------------------
 
 def sku_audience_size_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,6 +285,16 @@ def user_breadth_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.user_breadth_approx(window_events(spark, folder))
 
 
+def audience_any_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that each item reached in a week, in the feature window and in all days, from daily summaries."""
+    from cartsignal.plans.audiences import audiences, store_daily_audiences
+    from cartsignal.session import scratch_path
+
+    path = scratch_path(spark, "daily-audiences")
+    store_daily_audiences(clean_actions(spark, folder), path)
+    return audiences(spark, path, [SUB_WINDOW, FEATURE_WINDOW, LOG_WINDOW])
+
+
 def heavy_items_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.heavy_items_approx(window_events(spark, folder))
 

@@ -35,6 +35,13 @@ from cartsignal.operators.decay import (
     sku_decayed_counts,
     user_decayed_counts,
 )
+from cartsignal.operators.journeys import (
+    event_review_asof,
+    funnel_paths,
+    module_order_credit,
+    shopping_sessions,
+    time_to_order_curve,
+)
 from cartsignal.operators.labels import candidate_pairs, purchase_labels
 from cartsignal.operators.pairs import (
     active_days,
