@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, DEFAULT, FeatureConfig
 from cartsignal.functions import fractional_days, in_window, ts_lit
+from cartsignal.session import stored
 
 PAIR = ["user_id", "sku_id"]
 WEIGHTS = [f"action_{i}" for i in ACTION_TYPES]
@@ -80,12 +81,12 @@ def recency(summary: DataFrame, end: dt.date) -> DataFrame:
     """Per pair: days since its last event, its user's last event and its SKU's last
     event, before ``end`` (from the latest times of :func:`pair_summary`).
 
-    User and SKU minima are aggregated per user and per SKU and joined back, so a
-    user or SKU with a huge number of pairs never lands in one window partition.
+    User and SKU minima are aggregated per user and per SKU, stored and joined back, so the
+    join can split a user or SKU with a huge number of pairs.
     """
     from cartsignal.operators.pairs import with_user_aggregates
 
     pairs = with_user_aggregates(summary.select(*PAIR, "last_time"), recency_aggregates())
-    return pairs.select(*PAIR, *recency_columns(end)).join(sku_last_seen(summary, end), "sku_id").select(
+    return pairs.select(*PAIR, *recency_columns(end)).join(stored(sku_last_seen(summary, end), "skus-seen"), "sku_id").select(
         *PAIR, "days_togo", "days_togo_user", "days_togo_product"
     )

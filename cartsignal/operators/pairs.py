@@ -37,8 +37,9 @@ def with_rank_in_user(pairs: DataFrame, total: Column, name: str = "ui_rank") ->
     """Adds the number of the user's pairs whose ``total`` is at most the pair's own.
 
     Pairs are first counted per (user, total); the running count runs over those
-    rows, whose number per user is bounded by the number of distinct totals, and is
-    joined back on (user, total).
+    rows, whose number per user is bounded by the number of distinct totals. It is stored
+    before it is joined back on (user, total), so that a user whose pairs mostly share one
+    total can be split.
     """
     keyed = pairs.withColumn("_total", total)
     per_total = keyed.groupBy("user_id", "_total").agg(F.count(F.lit(1)).alias("_n"))
@@ -46,7 +47,7 @@ def with_rank_in_user(pairs: DataFrame, total: Column, name: str = "ui_rank") ->
         "user_id", "_total",
         F.sum("_n").over(_by_user().orderBy("_total").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name),
     )
-    return keyed.join(running, ["user_id", "_total"]).drop("_total")
+    return keyed.join(stored(running, "user-ranks"), ["user_id", "_total"]).drop("_total")
 
 
 def pair_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
@@ -59,19 +60,21 @@ def pair_days(events: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
 
 def active_days(days: DataFrame) -> DataFrame:
     """Distinct active dates of the pair, of its user, and of its user in the target
-    category; only users with a target-category event are kept (from :func:`pair_days`)."""
+    category; only users with a target-category event are kept (from :func:`pair_days`).
+    The users' days are stored first, so that a user with very many pairs can be split."""
     per_pair = days.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("ui_active_days"))
     user_days = days.groupBy("user_id", "day").agg(F.max("is_target").alias("is_target"))
     per_user = user_days.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_active_days"), F.sum("is_target").cast("bigint").alias("user_cate_active_days")
     ).where(F.col("user_cate_active_days") > 0)
-    return per_pair.join(per_user, "user_id").select(*PAIR, "ui_active_days", "user_active_days", "user_cate_active_days")
+    return per_pair.join(stored(per_user, "user-days"), "user_id").select(*PAIR, "ui_active_days", "user_active_days", "user_cate_active_days")
 
 
 def pair_vs_sku_mean(base: DataFrame, audience: DataFrame) -> DataFrame:
     """Per target-category pair: its target-category counts minus the SKU's mean per
-    user. ``base`` is :func:`pair_summary`, ``audience`` is :func:`sku_audience_stats`."""
-    means = audience.select("sku_id", *[f"product_action_{i}_avg" for i in ACTION_TYPES])
+    user. ``base`` is :func:`pair_summary`, ``audience`` is :func:`sku_audience_stats`. The means are
+    stored first, so that the pairs of a popular SKU can be split."""
+    means = stored(audience.select("sku_id", *[f"product_action_{i}_avg" for i in ACTION_TYPES]), "sku-means")
     return base.where(F.col("target_events") > 0).join(means, "sku_id").select(
         *PAIR,
         *[
