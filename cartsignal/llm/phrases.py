@@ -31,7 +31,7 @@ PHRASE_BITS, MOST_BITS, ROW_BITS = 32, 1 << 27, 1 << 15
 #: One document in so many is in the sample, where a phrase needs so many occurrences to be proposed.
 SAMPLE_ONE_IN, SAMPLE_LEAST = 8, 2
 #: Bytes of text that a worker splits into words at once, unless a single text is longer.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 #: Phrases of one language that are ranked together at first.
 RANK_ROWS = 200_000
 
@@ -132,10 +132,11 @@ def _count(texts: DataFrame, longest: int, proposed: Broadcast, counted: list[Br
             yield 0, pa.array([""]), np.array([len(places)])
             yield 1, *_tally(words, places, 1, vocabulary)
         hashes = _word_hashes(lang, vocabulary)[words]
-        before = [_allowed(t.value, words, hashes, longest) for t in counted]
-        for k, places in enumerate(_allowed(proposed.value, words, hashes, longest)):
-            for earlier in before:
-                places &= ~earlier[k]
+        allowed = _allowed(proposed.value, words, hashes, longest)
+        for earlier in counted:
+            allowed = [now & ~before for now, before in zip(allowed, _allowed(earlier.value, words, hashes, longest))]
+        del hashes
+        for k, places in enumerate(allowed):
             yield k + 2, *_tally(words, np.flatnonzero(places), k + 2, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
