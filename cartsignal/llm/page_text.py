@@ -10,7 +10,9 @@ Lists, tables, quotes and nested sections go with the region of main text around
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,7 +28,11 @@ MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored
     cookie cookies consent gdpr notice notification alert sidebar aside menu nav navbar navigation breadcrumb
     breadcrumbs toolbar footer comment comments disqus discussion replies respond share sharing social related
     recommended recommendations newsletter subscribe subscription signup login search pagination pager widget
-    complementary contentinfo""".split())
+    complementary contentinfo toc""".split())
+# Those of them that also head sections of articles. A section with such an id is left out only with a form in it or
+# if it is mostly links.
+TOPICS = set("""alert discussion login notice notification promotion recommendations recommended related search share
+    sharing signup social subscription""".split())
 #: An element with such a word in a compound name ("with-sidebar") is main text if it holds this share of the page's text.
 MOST = 2 / 3
 # Elements that a head can hold; any other one ends it, as </head> may be left out.
@@ -34,27 +40,48 @@ HEAD = set("base link meta title style script noscript template".split())
 # Elements that begin a new line.
 BLOCKS = set("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2
     h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+# An element of these ends an open one before it, up to the list or table around both.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    **dict.fromkeys(("tr", "tbody", "thead", "tfoot"), ({"tr"}, {"table"})),
+}
+HEADINGS, GROUPS = set("h1 h2 h3 h4 h5 h6".split()), set("ul ol div section details".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES, REGIONS = {"article", "main"}, {"section", "div", "td", "body"}
 #: Standard deviation of the smoothing, in lines.
 SPREAD = 1.0
 
 
+@dataclass
+class _Doubt:
+    """An element that may have to go with all it holds, which only the whole page can tell.
+
+    ``reason`` is ``name`` if a part of its name marks it, ``topic`` if it may be a section of the article,
+    and ``list`` for groups, which go if they mostly link to places on their page.
+    """
+
+    around: int
+    reason: str
+    has_form: bool = False
+
+
 class _Lines(HTMLParser):
-    """Lines of a page as (region, doubt, text, tags, skipped, characters in links), in page order.
+    """Lines of a page as (region, doubt, text, tags, skipped, characters in links, in links to this page), in page order.
 
-    A doubt is an element that only a part of its name marks; ``doubts`` has the one around each.
     ``regions`` has the region around each and its element.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, int, str, int, bool, int]] = []
-        self.doubts, self.regions = [0], [(0, "body")]
+        self.lines: list[tuple[int, int, str, int, bool, int, int]] = []
+        self.doubts, self.regions = [_Doubt(0, "page")], [(0, "body")]
         self._open: list[tuple[str, int, int, bool]] = []  # element, region, doubt, skipped
         self._text: list[str] = []
-        self._tags = self._linked = 0
-        self._in_link = False
+        self._names: Counter[str] = Counter()  # of the open elements
+        self._tags = self._linked = self._local = 0
+        self._in_link = self._in_local = False
 
     def _state(self) -> tuple[int, int, bool]:
         return self._open[-1][1:] if self._open else (0, 0, False)
@@ -63,9 +90,9 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             region, doubt, skipped = self._state()
-            self.lines.append((region, doubt, text, self._tags, skipped, self._linked))
+            self.lines.append((region, doubt, text, self._tags, skipped, self._linked, self._local))
             self._tags = 0
-        self._linked = 0
+        self._linked = self._local = 0
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,11 +104,15 @@ class _Lines(HTMLParser):
             if tag == "hr":
                 self._end_line()
             return
-        within = any(t in ARTICLES for t, *_ in self._open)
+        self._end_sibling(tag)
+        within = any(self._names[t] for t in ARTICLES)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        marked = tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
+        marked = tag not in ("html", "body") and tag not in HEADINGS and not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
         whole = marked and not MARKS.isdisjoint(named.split())
-        doubtful = whole if tag in ARTICLES else marked and not whole
+        topic = whole and tag == "section" and MARKS.isdisjoint(set(named.split()) - TOPICS)
+        doubtful = whole if tag in ARTICLES else marked and not whole or topic
+        if tag == "form":
+            self._has_form()
         skips = tag in SKIPPED or tag == "header" and not within or whole and not doubtful
         if tag in BLOCKS or (skips or doubtful) and not self._state()[2]:
             self._end_line()
@@ -89,16 +120,35 @@ class _Lines(HTMLParser):
                 self._close(len(self._open) - 1)  # a block ends an open paragraph
         region, doubt, skipped = self._state()
         self._tags += 1
-        self._in_link |= tag == "a"
+        if tag == "a":
+            self._in_link, self._in_local = True, (dict(attrs).get("href") or "").startswith("#")
         if (tag in ARTICLES or tag in REGIONS) and not within:
             self.regions.append((region, tag))
             region = len(self.regions) - 1
         inline = doubt and self._open[-1][0] not in BLOCKS
-        if doubtful:
-            self.doubts.append(doubt)
+        if doubtful or tag in GROUPS:
+            self.doubts.append(_Doubt(doubt, "topic" if topic else "name" if doubtful else "list"))
             doubt = len(self.doubts) - 1
         if tag in BLOCKS or skips or doubtful or skipped or inline:
             self._open.append((tag, region, doubt, skipped or skips))
+            self._names[tag] += 1
+
+    def _has_form(self) -> None:
+        doubt = self._state()[1]
+        while doubt and not self.doubts[doubt].has_form:
+            self.doubts[doubt].has_form = True
+            doubt = self.doubts[doubt].around
+
+    def _end_sibling(self, tag: str) -> None:
+        """List items, rows and cells may be left open; the next one ends them."""
+        ends, around = SIBLINGS.get(tag, ((), ()))
+        if not any(self._names[t] for t in ends):
+            return
+        for place in range(len(self._open) - 1, -1, -1):
+            if self._open[place][0] in around:
+                return
+            if self._open[place][0] in ends:
+                return self._close(place)
 
     def _end_head(self) -> None:
         for place, (tag, *_) in enumerate(self._open):
@@ -107,13 +157,17 @@ class _Lines(HTMLParser):
 
     def _close(self, place: int) -> None:
         self._end_line()
+        self._names.subtract(t for t, *_ in self._open[place:])
         del self._open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._in_link = self._in_local = False
         if tag in BLOCKS:
             self._end_line()
+        if not self._names[tag]:
+            return
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
                 return self._close(place)
@@ -125,6 +179,7 @@ class _Lines(HTMLParser):
             self._end_head()
         self._text.append(data)
         self._linked += self._in_link * len(data.strip())
+        self._local += self._in_local * len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -143,15 +198,22 @@ def _threshold(values: np.ndarray) -> float:
     return float(limit)
 
 
-def _left_out(around: list[int], sizes: np.ndarray) -> np.ndarray:
-    """Which doubts to leave out, given the size of the text right in each: those that don't hold most of the page."""
-    held = sizes.copy()
-    for k in range(len(around) - 1, 0, -1):
-        held[around[k]] += held[k]
-    out = held <= MOST * held[0]
-    out[0] = False
-    for k in range(1, len(around)):
-        out[k] |= out[around[k]]
+def _left_out(doubts: list[_Doubt], sizes: np.ndarray, linked: np.ndarray, local: np.ndarray) -> np.ndarray:
+    """Which doubts to leave out, given the characters right in each: all, those in links, and those in links to the page."""
+    held = np.array([sizes, linked, local])
+    for k in range(len(doubts) - 1, 0, -1):
+        held[:, doubts[k].around] += held[:, k]
+    held, linked, local = held
+    out = np.zeros(len(doubts), bool)
+    for k in range(1, len(doubts)):
+        d = doubts[k]
+        if d.reason == "list":
+            out[k] = 2 * local[k] > held[k]
+        elif d.reason == "topic":
+            out[k] = d.has_form or 2 * linked[k] > held[k]
+        else:  # such as a wrapper named "with-sidebar", which holds most of the page
+            out[k] = held[k] <= MOST * held[0]
+        out[k] |= out[d.around]
     return out
 
 
@@ -192,10 +254,11 @@ def main_text(html: str | None) -> str:
     parser.close()
     if not parser.lines:
         return ""
-    regions, doubts, texts, tags, skipped, linked = zip(*parser.lines)
+    regions, doubts, texts, tags, skipped, linked, local = zip(*parser.lines)
     regions, skipped, sizes = np.array(regions), np.array(skipped), np.array([len(t) for t in texts], float)
     doubts = np.array(doubts)
-    skipped |= _left_out(parser.doubts, np.bincount(doubts, np.where(skipped, 0.0, sizes), len(parser.doubts)))[doubts]
+    within = [np.bincount(doubts, np.where(skipped, 0.0, x), len(parser.doubts)) for x in (sizes, linked, local)]
+    skipped |= _left_out(parser.doubts, *within)[doubts]
     ratios = np.where(skipped, 0.0, sizes / np.maximum(tags, 1))
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SPREAD) ** 2)
@@ -224,7 +287,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page (page_id, url, html).
 
     Null, empty and text-free pages give an empty text. Unclosed and stray tags are tolerated;
-    repeated rows stay repeated.
+    repeated rows stay repeated, and an empty table stays empty.
     """
     texts = pages.select("page_id", "url", main_text_column(F.col("html")).alias("text"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -107,3 +108,23 @@ def test_fingerprints_show_shared_text(spark, monkeypatch):
     fingerprint.cache_clear()
     assert fingerprint(a)[16:] == spans and common_start(a, edited) == 2000
     fingerprint.cache_clear()
+
+
+WORDS = "<p>Some words of a long paragraph that goes on for quite some time, as they do in articles.</p>" * 2
+
+
+def test_sections_of_an_article_stay_whatever_their_ids():
+    contents = "<div><h2>Contents</h2><ul><li><a href='#a'>First part</a><li><a href='#b'>Second part</a></ul></div>"
+    parts = f"<h2 id='search'>Search</h2>{WORDS}<section id='login'><h2>Login</h2>{WORDS}</section><section id='discussion'><h2>Discussion</h2>{WORDS}</section>"
+    around = "<section id='search'><form>Find</form>Type to find</section><section id='comments'><p>A reader says that all of this is known.</p></section>"
+    blocks = main_text(f"<body><main><h1>Title</h1>{contents}{parts}{around}</main></body>").split("\n\n")
+    assert [b for b in blocks if not b.startswith("Some words")] == ["Title", "Search", "Login", "Discussion"]
+    assert len(blocks) == 10
+
+
+def test_time_grows_with_the_length_of_unclosed_tables_and_lists():
+    began = time.process_time()
+    for row, name in (("<tr><td>cell", "table"), ("<li>item", "ul"), ("<div>a</b>", "div")):
+        text = main_text(f"<main><{name}>{row * 50_000}")
+        assert text.count("\n\n") == 49_999
+    assert time.process_time() - began < 60
