@@ -3,8 +3,10 @@
 Each value is a row of digits, each with its own radix: a phone number's digits have radix 10,
 an address's octets 256, a date is its day within 400 years. A keyed Feistel network permutes
 such rows among themselves. The pseudonym has the value's format and passes its checks, and
-equal values have equal pseudonyms in every document, so records stay linked. Without the key
-nobody can tell the value. Everything is an expression of Spark SQL.
+equal values have equal pseudonyms in every document and notation, so records stay linked. Without
+the key nobody can tell the value. Everything is an expression of Spark SQL.
+
+The key is part of these expressions. Who may read the session's query plans or event logs can read it.
 """
 
 from __future__ import annotations
@@ -20,15 +22,24 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 INTERNATIONAL = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+NATIONAL = r"(?<![\w+])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?!\d)"
+NAMED_PHONE = r"(?i:(?<![a-z])(?:phone|tel|mobile|cell|fax)[.:]{0,2} {0,2})\d{10}(?!\d)"
+BANK_ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_][\w.%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)"
-SECRET = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key) {0,3}[=:] {0,3}[\"']?[\w+/.-]{7,}[\w+/])"
-ANY = "|".join((DATE, EMAIL, ADDRESS, SOCIAL, PHONE, INTERNATIONAL, CARD, ACCESS_KEY, SECRET))
+# Prose has these words before colons too, so what follows one must be quoted or hold a digit.
+SECRET = (
+    r"(?i:(?<![a-z])(?:password|passwd|token|secret|api_?key)"
+    r"(?: {0,3}= {0,3}[\"']?[\w+/.-]{7,}| {0,3}[=:] {0,3}(?:[\"'][\w+/.-]{3,}|(?=[\w+/.-]*\d)[\w+/.-]{5,}))[\w+/])"
+)
+ANY = "|".join((DATE, EMAIL, ADDRESS, SOCIAL, PHONE, INTERNATIONAL, NATIONAL, NAMED_PHONE, BANK_ACCOUNT, CARD, ACCESS_KEY, SECRET))
+COUNTRY = r"^(?:\+\d{1,3}(?=\D)|\+1(?=\d{10}$))?"
+VALID_SOCIAL = r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}$"
 
 #: Days from 1800 to 2199, as 189 times 773.
 EPOCH, DAY_RADICES = "1800-01-01", (189, 773)
-#: Three in five days come after the 12th of a month, so one is found long before this many steps.
+#: A valid value is found long before so many steps: at least two in five are valid.
 MOST_STEPS = 60
 
 
@@ -85,11 +96,55 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(F.transform(digits, value), F.lit(0), lambda a, d: a + d)
 
 
+def _within(value: Column, characters: str, write) -> Column:
+    """``value`` with its ``characters`` (a class) rewritten as one word, and all others where they were.
+
+    A value thus has one pseudonym, however it is grouped or punctuated.
+    """
+    inner = F.split(write(F.regexp_replace(value, f"[^{characters}]", "")), "(?!^)(?!$)")
+    return F.array_join(F.zip_with(F.split(value, f"[{characters}]", -1), inner, lambda b, c: F.concat(b, F.coalesce(c, F.lit("")))), "")
+
+
+def _until(start: Column, another, valid) -> Column:
+    """``start`` permuted until it is valid; as ``start`` is valid itself, no two values meet in one pseudonym."""
+    steps = F.sequence(F.lit(0), F.lit(MOST_STEPS))
+    return F.aggregate(steps, start, lambda v, step: F.when((step > 0) & valid(v), v).otherwise(another(v)))
+
+
+def _digits(number: Column, key: Column) -> Column:
+    return _within(number, "0-9", lambda digits: _permute_characters(digits, key))
+
+
+def _social(number: Column, key: Column) -> Column:
+    return _within(number, "0-9", lambda digits: _until(digits, lambda d: _permute_characters(d, key), lambda d: d.rlike(VALID_SOCIAL)))
+
+
 def _card(number: Column, key: Column) -> Column:
     """The first digit stays, the last makes the new number pass the Luhn check again."""
-    inner = _permute_characters(F.substring(number, 2, F.length(number) - 2), key)
-    start = F.concat(F.substring(number, 1, 1), inner)
-    return _let(start, lambda s: F.concat(s, F.pmod(-_luhn_sum(F.concat(s, F.lit("0"))), F.lit(10)).cast("string")))
+
+    def write(digits: Column) -> Column:
+        start = F.concat(F.substring(digits, 1, 1), _permute_characters(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
+        return _let(start, lambda s: F.concat(s, F.pmod(-_luhn_sum(F.concat(s, F.lit("0"))), F.lit(10)).cast("string")))
+
+    return _within(number, "0-9", write)
+
+
+def _account_rest(account: Column) -> Column:
+    """Remainder by 97 of a bank account number without spaces, its first four characters read last and letters as 10 to 35."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    codes = F.transform(F.split(moved, "(?!^)(?!$)"), lambda c: F.ascii(c))
+    return F.aggregate(codes, F.lit(0), lambda r, c: F.when(c < 58, r * 10 + c - 48).otherwise(r * 100 + c - 55) % 97)
+
+
+def _bank_account(account: Column, key: Column) -> Column:
+    """The country stays, and new check digits fit the new number."""
+
+    def write(given: Column) -> Column:
+        country, rest = F.substring(given, 1, 2), _permute_characters(F.substring(given, F.lit(5), F.length(given)), key)
+        checked = lambda r: F.concat(country, F.lpad((98 - _account_rest(F.concat(country, F.lit("00"), r))).cast("string"), 2, "0"), r)
+        return _let(rest, checked)
+
+    return _within(account, "A-Z0-9", write)
 
 
 def _address(address: Column, key: Column) -> Column:
@@ -105,8 +160,8 @@ def _read_date(date: Column, order: str) -> Column:
 def _date(date: Column, key: Column) -> Column:
     """03/04/2020 has the day first. Only where that fails, as in 12/25/2020, the month is first.
 
-    Such dates are permuted until the new one can't be read with the day first either, so no two
-    dates get the same pseudonym. Null if the date can't be read.
+    Days after the 12th are permuted among themselves, so the new date is read in the same order, and
+    a date has one pseudonym in all notations. Null if the date can't be read.
     """
     high, low = (F.lit(r).cast("long") for r in DAY_RADICES)
     epoch = F.lit(EPOCH).cast("date")
@@ -118,9 +173,8 @@ def _date(date: Column, key: Column) -> Column:
 
     def write(read: Column) -> Column:
         day_first = read["day_first"].isNotNull()
-        done = lambda new, step: (step > 0) & (day_first | (F.dayofmonth(new) > 12))
-        steps = F.sequence(F.lit(0), F.lit(MOST_STEPS))
-        new = F.aggregate(steps, F.coalesce(read["day_first"], read["month_first"]), lambda d, step: F.when(done(d, step), d).otherwise(another(d)))
+        old = F.coalesce(read["day_first"], read["month_first"])
+        new = _until(old, another, lambda d: (F.dayofmonth(d) > 12) == (F.dayofmonth(old) > 12))
         short = date.rlike(r"^\d[./]|[./]\d[./]")
         form = F.when(day_first, F.when(short, "d/M/yyyy").otherwise("dd/MM/yyyy")).otherwise(F.when(short, "M/d/yyyy").otherwise("MM/dd/yyyy"))
         form = F.when(date.contains("-"), "yyyy-MM-dd").when(date.contains("."), F.replace(form, F.lit("/"), F.lit("."))).otherwise(form)
@@ -135,15 +189,17 @@ def pseudonym(value: Column, key: Column) -> Column:
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     after = lambda start: F.regexp_extract(value, start, 0)
     rest = lambda start: F.substring(value, F.length(after(start)) + 1, F.length(value))
-    keep_start = lambda start: F.concat(after(start), _permute_characters(rest(start), key))
+    change_after = lambda start, change: F.concat(after(start), change(rest(start), key))
     octets = F.split(value, r"\.").cast("array<int>")
     return (
         F.when(is_a(EMAIL), F.concat(_permute_characters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(is_a(ACCESS_KEY), keep_start("^A[KS]IA"))
-        .when(is_a(SECRET), keep_start("^[A-Za-z_]+ *[=:] *[\"']?"))
+        .when(is_a(ACCESS_KEY), change_after("^A[KS]IA", _permute_characters))
+        .when(is_a(SECRET), change_after("^[A-Za-z_]+ *[=:] *[\"']?", _permute_characters))
         .when(is_a(DATE), F.coalesce(_date(value, key), value))
         .when(is_a(ADDRESS), F.when(F.forall(octets, lambda o: o < 256), _address(value, key)).otherwise(value))
-        .when(is_a(SOCIAL) | is_a(PHONE) | is_a(INTERNATIONAL), keep_start(r"^(?:\+\d{1,3}(?=\D))?"))
+        .when(is_a(SOCIAL), _social(value, key))
+        .when(is_a(BANK_ACCOUNT), F.when(_account_rest(F.replace(value, F.lit(" "), F.lit(""))) == 1, _bank_account(value, key)).otherwise(value))
+        .when(is_a("|".join((PHONE, INTERNATIONAL, NATIONAL, NAMED_PHONE))), change_after(COUNTRY, _digits))
         .when(_luhn_sum(value) % 10 == 0, _card(value, key))
         .otherwise(value)
     )
