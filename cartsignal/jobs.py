@@ -512,7 +512,7 @@ def stream_open_carts(spark: SparkSession, folder: str) -> DataFrame:
     from cartsignal.session import lasting_path
 
     apply_job_conf(spark)
-    paths = st.StreamPaths.under(lasting_path(spark, "stream", folder), "open-carts")
+    paths = st.StreamPaths.under(lasting_path(spark, "stream", st.log_identity(spark, _log_source(folder))), "open-carts")
     st.run_until_caught_up([st.stream_open_carts(spark, _log_source(folder), paths)])
     return st.open_carts_view(st.read_latest(spark, paths.output, ["user_id", "sku_id"]))
 

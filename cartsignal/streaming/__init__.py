@@ -2,6 +2,7 @@
 
 from cartsignal.streaming.log_stream import (
     StreamPaths,
+    log_identity,
     open_carts_view,
     read_latest,
     run_until_caught_up,
