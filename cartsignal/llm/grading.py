@@ -145,11 +145,15 @@ def rate_labels(labels: DataFrame) -> DataFrame:
 def select_by_grade(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Rows of ``docs`` whose text has the highest grade with probability ``least`` or more.
 
-    Keeps all columns and adds ``grading``, a struct of expected_grade and tail_probability. Null
-    and empty texts are graded by their form alone. Without labels, what the thresholds of a
-    uniform prior say holds for every text.
+    Keeps all columns and adds ``grading``, a struct of expected_grade and tail_probability, which
+    goes by ``_grading`` if ``docs`` has a column of that name. Null and empty texts are graded by their form
+    alone. Without labels, what the thresholds of a uniform prior say holds for every text. Repeated
+    rows stay repeated, and an empty table stays empty.
     """
+    name = "grading"
+    while name in docs.columns:
+        name = f"_{name}"
     rated = docs.select("doc_id", "text").join(rate_labels(labels), "doc_id")
     grader = fit_grader(rated, 3)
-    graded = docs.select(*[docs[c] for c in docs.columns if c != "grading"], grade_column(F.col("text"), grader).alias("grading"))
-    return graded.where(F.col("grading.tail_probability") >= least)
+    graded = docs.withColumn(name, grade_column(F.col("text"), grader))
+    return graded.where(F.col(f"{name}.tail_probability") >= least)
