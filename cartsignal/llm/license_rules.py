@@ -71,13 +71,27 @@ CC_TERMS = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
 CC_WORDS = {"by": "attribution", "sa": "share ?alike", "nd": "no ?deriv(?:atives|s)", "nc": "non ?commercial"}
 CC_VERSIONS = ["1 0", "2 0", "2 5", "3 0", "4 0"]
 
+# Words that can stand between two names in a list of licences.
+_LISTED = "|".join(sorted({word for _, beginnings, _ in NAMES for word in beginnings.replace("|", " ").split()} - {"and"}))
+_LISTED = rf"(?:(?:{_LISTED}|cc|cc0|by|sa|gnu|[0-9]{{1,2}}|v[0-9]|clause|licen[sc]e|version|only|later|the) ){{1,12}}?"
+
+# What comes before a licence's name. IS follows the name of a metadata field, as in "license: mit".
+_FIELD = r"(?:spdx license identifier(?: IS)?|licen[sc]es?(?: (?:expression|identifier|type|name|id))? IS(?: (?:type|name|id))?)"
+_GRANT = r"(?:(?:re)?licen[sc]ed(?: to you)?|released|distributed|published|available|provided|redistributed) under (?:the |an? )?(?:terms of (?:the )?)?"
+_VERSION = r"(?<=licen[sc]e (?:version |v )?v?[0-9]{1,2}(?: [0-9]{1,2})?)"
+_NO_LICENCE = r"(?! (?:plates?|numbers?|holders?|exams?|tests?|photos?))"
+
+#: The text up to another name in a list of licences; ALSO goes before that name.
+LIST = rf"(?:(?<= )(?:{_FIELD} |{_GRANT})|(?!^)\G){_LISTED}(?:or|and) (?:the )?"
+
 # How a text speaks of a licence; {} is its name. The first number ranks detections that overlap
 # in part: a machine-readable tag says more than a grant, and a grant more than a mention.
 WORDINGS = [
-    (4, 1.0, "spdx", r"spdx license identifier {}"),
-    (3, 0.9, "licen", r"(?:re)?licen[sc]ed (?:to you )?(?:under|with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?"),
-    (3, 0.9, "under", r"(?:released|distributed|published|available|provided|redistributed) under (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?"),
-    (2, 0.6, "licen", r"{} licen[sc]e"),
+    (4, 1.0, "licen", _FIELD + " {}"),
+    (3, 0.9, "under", _GRANT + "{}(?: licen[sc]e)?"),
+    (3, 0.9, "licen", r"(?:re)?licen[sc]ed (?:to you )?(?:with|by) (?:the |an? )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?"),
+    (3, 0.9, "ALSO", "ALSO {}(?: licen[sc]e)?"),
+    (2, 0.6, "licen", f"{{}}(?:{_VERSION}| licen[sc]es?{_NO_LICENCE}|(?= (?:or|and) {_LISTED}licen[sc]es ))"),
 ]
 
 

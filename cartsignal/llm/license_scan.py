@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.license_rules import rules
+from cartsignal.llm.license_rules import LIST, rules
 
 #: Phrases whose places are always reported, and their labels.
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -21,13 +21,11 @@ STEMS = (
     "|(?:released|distributed|published|available|provided|redistributed) under) "
 )
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: The name of a metadata field for the licence, with the sign before its value.
+_FIELD = r"""licen[sc]es?(?:[ _-](?:expression|identifier|type|name|id))?["']?\s*[:=]"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _let(value: Column, use) -> Column:
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -84,10 +82,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty texts have no words and no labels; each row is judged on its own.
     """
     spaced = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
-    words = F.translate(F.regexp_replace(spaced, _BETWEEN, " "), _UPPER, _LOWER)
-    candidates = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
-    found = F.when(F.col("words").rlike(STEMS), F.struct(
-        _places(F.col("words"), F.lit("|".join(BASE))).alias("base"), _detections(F.col("words")).alias("rules"),
+    lower = F.translate(spaced, _UPPER, _LOWER)
+    candidates = docs.select(F.col("doc_id").cast("long").alias("doc_id"), lower.alias("lower"))
+    candidates = candidates.withColumn("words", F.regexp_replace("lower", _BETWEEN, " "))
+    # The rules see two more words: IS after the name of a field and ALSO before another name in a
+    # list. No text has these, being in lower case.
+    marked = F.regexp_replace(F.regexp_replace("lower", _FIELD, "$0 IS "), _BETWEEN, " ")
+    marked = F.regexp_replace(marked, LIST, "$0ALSO ")
+    candidates = candidates.select("doc_id", "words", F.when(F.col("words").rlike(STEMS), marked).alias("marked"))
+    found = F.when(F.col("marked").isNotNull(), F.struct(
+        _places(F.col("words"), F.lit("|".join(BASE))).alias("base"), _detections(F.col("marked")).alias("rules"),
     ))
     label = F.create_map(*[F.lit(x) for item in BASE.items() for x in item])
     base = F.coalesce(F.col("found.base"), F.array().cast("array<struct<first:int,last:int,found:string>>"))
