@@ -1,7 +1,8 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source has a target of words. A document's expected number of copies follows from that
-target; its whole part is certain. For the rest, documents are ranked by random odds divided by
+target and from its preference, a small whole number: long texts are preferred unless the caller
+says otherwise, since they hold more context. The whole part of that number is certain. For the rest, documents are ranked by random odds divided by
 the odds of their inclusion, and the lowest ranks are taken until the source meets its target.
 The ranks of a source are never sorted as a whole: the cut is found in a histogram of them,
 then in one cell of it, then among the few documents left, so no task holds a large source.
@@ -17,6 +18,7 @@ from cartsignal.session import stored
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 #: Bits of a rank, and those that each of the two histograms resolves.
 RANK_BITS, CELL_BITS = 48, 12
+MOST_PREFERRED = 64
 
 
 def _source_key(source: Column) -> Column:
@@ -35,6 +37,12 @@ def _random(doc_id: Column, text: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), doc_id, text), 11) + 0.5) * F.lit(2.0**-53)
 
 
+def _preference(given: Column | None, size: Column) -> Column:
+    """A whole number from 1 to ``MOST_PREFERRED``; by default, the binary digits of the text's words."""
+    given = F.length(F.bin(size)) if given is None else given
+    return F.greatest(F.lit(1), F.least(F.lit(MOST_PREFERRED), F.coalesce(given.cast("int"), F.lit(1))))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most_copies: int) -> DataFrame:
     """source_size and target for each ``key`` of ``sizes`` (key, size): one row for a source.
 
@@ -65,8 +73,7 @@ def _with_rank(sized: DataFrame) -> DataFrame:
 
     The ratio r of the odds is kept as r / (1 + r), which has the same order and is at most 1.
     """
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0) * F.col("preference")
-    expected = F.least(expected, F.col("most_copies"))
+    expected = F.least(F.col("scale") * F.col("preference"), F.col("most_copies"))
     chance, u = F.col("expected") - F.floor("expected"), F.col("random")
     odds = u * (1 - chance) / (u * (1 - chance) + chance * (1 - u))
     return sized.withColumn("expected", expected).withColumns({
@@ -75,6 +82,22 @@ def _with_rank(sized: DataFrame) -> DataFrame:
     })
 
 
+def _with_scale(targets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``targets`` with scale: min(scale * preference, most_copies) copies of each document meet the target.
+
+    The most preferred documents reach ``most_copies`` first. The scale is that of the first
+    preference, in descending order, which doesn't pass it when all before it are held there.
+    """
+    levels = documents.where("size > 0").groupBy("key", "preference").agg(F.sum("size").alias("size")).join(targets, "key")
+    falling = Window.partitionBy("key").orderBy(F.desc("preference"))
+    full = F.coalesce(F.sum("size").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * F.col("most_copies")
+    open_ = F.sum(F.col("size") * F.col("preference")).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    levels = levels.withColumn("scale", (F.col("target") - full) / open_)
+    fits = F.when(F.col("scale") * F.col("preference") <= F.col("most_copies"), F.col("preference"))
+    scales = levels.groupBy("key").agg(F.coalesce(F.max_by("scale", fits), F.max("most_copies")).alias("scale"))
+    return targets.join(scales, "key", "left").fillna(0.0, "scale")
+
+
 def _cut_cell(ranked: DataFrame, shift: int) -> DataFrame:
     """For each key, the cell of ranks in which what the source still needs is reached."""
     cells = ranked.groupBy("key", "needed", F.shiftright("rank", shift).alias("cell")).agg(F.sum("size").alias("size"))
@@ -111,22 +134,25 @@ def plan_mix(
     """Decide on the copies of every document (doc_id, text, source).
 
     Returns the documents' doc_id, key, size, random and preference, and one row for each source:
-    key, source_size, target, most_copies and cut. ``preference`` (1 on average, if given)
-    makes a document's copies more or less likely.
+    key, source_size, target, most_copies, scale and cut. Copies of a document are as likely as
+    its ``preference`` is large, a whole number from 1 to ``MOST_PREFERRED``.
     """
     documents = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         _source_key(F.col("source")).alias("key"),
         _word_count(F.col("text")).alias("size"),
         _random(F.col("doc_id"), F.col("text")).alias("random"),
-        (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"),
+        _preference(preference, _word_count(F.col("text"))).alias("preference"),
     )
     documents = stored(documents, "sized-documents")
     targets = source_targets(documents, weights, share, most_copies)
     targets = stored(targets.withColumn("most_copies", F.lit(float(most_copies))), "source-targets")
+    targets = stored(_with_scale(targets, documents), "source-scales")
     ranked = _with_rank(documents.join(targets, "key"))
-    certain = ranked.groupBy("key").agg(F.sum(F.col("certain") * F.col("size")).alias("certain_size"))
-    needed = targets.join(certain, "key").select("key", (F.col("target") - F.col("certain_size")).alias("needed"))
+    open_size = F.sum(F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0))
+    certain = ranked.groupBy("key").agg(F.sum(F.col("certain") * F.col("size")).alias("certain_size"), open_size.alias("open_size"))
+    needed = F.least(F.col("target") - F.col("certain_size"), F.col("open_size"))
+    needed = targets.join(certain, "key").select("key", needed.alias("needed"))
     cuts = _cuts(ranked.join(stored(needed, "source-needs"), "key"))
     sources = targets.join(cuts, "key", "left").withColumn("cut", F.coalesce("cut", F.lit(-1).cast("long")))
     return documents, stored(sources, "source-cuts")
@@ -150,12 +176,11 @@ def mix_sizes(docs: DataFrame, **options) -> DataFrame:
 def mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated, or left out, as its source's target asks; same columns."""
     _, sources = plan_mix(docs, **options)
-    preference = options.get("preference")
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         _source_key(F.col("source")).alias("key"),
         _random(F.col("doc_id"), F.col("text")).alias("random"),
-        (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"),
+        _preference(options.get("preference"), _word_count(F.col("text"))).alias("preference"),
     )
     copies = _with_rank(rows.join(sources, "key")).select("row", F.explode(F.array_repeat(F.lit(0), _copies())))
     return copies.select("row.*")
