@@ -122,6 +122,7 @@ def test_collocations_match_brute_force(spark, monkeypatch, one_in):
     monkeypatch.setattr(phrases, "SAMPLE_ONE_IN", one_in)  # a poor sample proposes next to nothing
     monkeypatch.setattr(phrases, "RANK_ROWS", 50)
     monkeypatch.setattr(phrases, "SLICE_BYTES", 700)
+    monkeypatch.setattr(phrases, "GROUP_BYTES", 500)
     rows = texts(one_in)
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, n int")
     expected = brute_collocations([r[1:3] for r in rows], 4, 50, 20)
