@@ -68,7 +68,7 @@ from cartsignal.operators.pairs import (
     repeat_orders,
 )
 from cartsignal.operators.quality import action_log_quality, sku_category_conflicts
-from cartsignal.operators.recommend import candidate_recall, follow_shares, unseen_item_candidates
+from cartsignal.operators.recommend import candidate_recall, follow_counts, unseen_item_candidates
 from cartsignal.operators.skus import sku_audience_stats, sku_brand_sales, sku_peak_day, sku_review_snapshot
 from cartsignal.operators.users import (
     age_bucket,

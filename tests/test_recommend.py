@@ -17,10 +17,7 @@ def _touched():
     return sorted(pairs | {(99, s) for s in range(40)})  # one user touched every item
 
 
-@pytest.mark.parametrize("broadcast_max_rows", [0, 2_000_000])
-def test_unseen_items_match_brute_force(spark, monkeypatch, broadcast_max_rows):
-    monkeypatch.setattr(recommend, "SPLIT", 3)
-    touched, listed = _touched(), [s for s in range(45) if s % 5]
+def _check_unseen(spark, touched, listed, broadcast_max_rows):
     users, items = defaultdict(set), defaultdict(set)
     for u, s in touched:
         users[s].add(u)
@@ -35,9 +32,34 @@ def test_unseen_items_match_brute_force(spark, monkeypatch, broadcast_max_rows):
     cfg = FeatureConfig(broadcast_max_rows=broadcast_max_rows)
     found = recommend.unseen_item_candidates(table, products, cfg=cfg).collect()
     assert sorted(map(tuple, found)) == sorted(expected, key=lambda r: r[:2])
+    return table, products, cfg
+
+
+@pytest.mark.parametrize("broadcast_max_rows", [0, 2_000_000])
+def test_unseen_items_match_brute_force(spark, monkeypatch, broadcast_max_rows):
+    monkeypatch.setattr(recommend, "SPLIT", 3)
+    table, products, cfg = _check_unseen(spark, _touched(), [s for s in range(45) if s % 5], broadcast_max_rows)
     assert recommend.unseen_item_candidates(table.limit(0), products, cfg=cfg).count() == 0
 
 
+def test_unseen_items_with_busy_users_and_cut_lists(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BUSY", 12)
+    monkeypatch.setattr(recommend, "BUSIEST", 2)
+    monkeypatch.setattr(recommend, "DEPTHS", (4, 15))
+    busy = {(u, s) for u, step in ((97, 2), (98, 3), (96, 4)) for s in range(0, 60, step)}
+    _check_unseen(spark, sorted({*_touched(), *busy}), [s for s in range(65) if s % 5], 2_000_000)
+
+
+def test_busiest_user_pairs_no_items(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BUSY", 50)
+    paired = []
+    count = recommend.follow_counts
+    monkeypatch.setattr(recommend, "follow_counts", lambda *a: paired.append(count(*a)) or paired[-1])
+    touched = spark.createDataFrame([*[(1, s) for s in range(300)], (2, 5), (2, 6), (3, 6)], "user_id long, sku_id long")
+    found = recommend.unseen_item_candidates(touched, touched.select("sku_id").distinct())
+    assert found.where("user_id = 3").count() == 10 and paired[0].count() == 2
+
+
 def test_recall_of_an_empty_log(spark):
     events = spark.createDataFrame([], "user_id long, sku_id long, time timestamp_ntz, type int, cate int")
     products = spark.createDataFrame([(1,)], "sku_id long")
