@@ -64,6 +64,8 @@ from cartsignal.operators.pairs import (
     vs_user_mean_aggregates,
     vs_user_mean_columns,
     with_rank_in_user,
+    ranks_of_totals,
+    user_active_days,
     with_user_aggregates,
     repeat_orders,
 )
