@@ -1,10 +1,12 @@
 """Models: folds are exactly stratified, a held-out fold scores better than chance,
 and evaluation counts match a brute-force count."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from cartsignal import jobs
-from cartsignal.plans.model import cross_validate, evaluate_predictions, stratified_folds, train_purchase_model
+from cartsignal.plans.model import cross_validate, evaluate_predictions, squashed, stratified_folds, train_purchase_model
 
 
 def test_folds_are_stratified(spark):
@@ -47,6 +49,15 @@ def test_cross_validation_finds_separable_buyers(spark):
     assert out["0"].actual == out["1"].actual == 10 and out["mean"].f1 == 1.0
 
 
+def test_squashed_features_are_rounded_without_decimal_text(spark):
+    values = [None, 0.0, 1.0, -3.5, 9999.0, 1e-12, 1234567.891]
+    df = spark.createDataFrame([(1, v) for v in values], "user_id long, x double")
+    out = squashed(df, ["x"])
+    assert "round(" not in out._jdf.queryExecution().optimizedPlan().toString().lower()
+    expected = [0.0 if not v else round(math.copysign(math.log1p(abs(v)), v), 9) for v in values]
+    assert [r.x for r in out.collect()] == expected
+
+
 def test_predicted_buyers_are_candidates(spark, data_root):
     folder = f"{data_root}/sf0.001"
     found = jobs.purchase_prediction_scoring(spark, folder).collect()
