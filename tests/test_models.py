@@ -49,6 +49,20 @@ def test_cross_validation_finds_separable_buyers(spark):
     assert out["0"].actual == out["1"].actual == 10 and out["mean"].f1 == 1.0
 
 
+def test_folds_share_one_computation_of_the_features(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(carts):
+        seen.add(1)
+        return carts
+
+    rows = [(u, 1, 50.0 if u % 10 == 0 else 0.0, int(u % 10 == 0)) for u in range(100)]
+    training = spark.createDataFrame(rows, "user_id long, sku_id long, carts double, label int").withColumn("carts", counted("carts"))
+    assert cross_validate(spark, training, k=2).count() == 3
+    assert seen.value == 100
+
+
 def test_squashed_features_are_rounded_without_decimal_text(spark):
     values = [None, 0.0, 1.0, -3.5, 9999.0, 1e-12, 1234567.891]
     df = spark.createDataFrame([(1, v) for v in values], "user_id long, x double")
