@@ -46,9 +46,15 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     )
 
 
+def _whole_number(text: Column, to: DataType) -> Column:
+    """Plain numbers, and those written like ``216.0``, are read directly; only others go through a decimal, which takes far longer."""
+    plain = F.when(text.endswith(".0"), F.substring(text, F.lit(1), F.length(text) - 2)).otherwise(text)
+    return F.when(text.isNotNull(), F.coalesce(plain.try_cast(to), text.try_cast("decimal(38,6)").try_cast(to)))
+
+
 def _typed(col: Column, to: DataType) -> Column:
     if isinstance(to, (LongType, IntegerType)):
-        return F.trim(col).try_cast("decimal(38,6)").try_cast(to)
+        return _whole_number(F.trim(col), to)
     if isinstance(to, TimestampNTZType):
         return F.trim(col).try_cast("timestamp_ntz")
     if isinstance(to, DateType):

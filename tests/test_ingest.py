@@ -93,3 +93,10 @@ def test_corrected_file_leaves_no_row_that_it_lacks(spark):
     assert [r.user_id for r in ingest.read_ingested(spark, table_path, march).collect()] == [5]
     last = ingest.ingest_action_logs(spark, [_write(src, "03.csv", f"{header}\n")], table_path, quarantine_path)
     assert [r.user_id for r in last.table.collect()] == [8]
+
+
+def test_whole_numbers_are_read_however_written(spark):
+    texts = ["216", " 216.0 ", "216.7", "1e3", "-5", "-0.0", ".0", "1.5.0", "x.0", "", "99999999999.0", None]  # made up for the test
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, brand string")
+    out = ingest.bind_by_name(df, ingest.ACTIONS_SCHEMA)
+    assert [r.brand for r in out.collect()] == [216, 216, 216, 1000, -5, 0, 0, None, None, None, None, None]
