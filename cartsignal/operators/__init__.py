@@ -12,12 +12,15 @@ from cartsignal.operators.counts import (
     click_share_columns,
     frequent_click_modules,
     hour_share_columns,
+    mix_columns,
     weekday_share_columns,
     pair_action_counts,
     pair_summary,
+    pair_summary_aggregates,
     pair_counts_trailing_windows,
     sku_action_mix,
     sku_conversion,
+    sku_conversion_columns,
     user_action_mix,
     user_category_mix,
     user_hour_shares,
@@ -26,11 +29,11 @@ from cartsignal.operators.counts import (
 )
 from cartsignal.operators.decay import (
     decayed_events,
+    last_seen_aggregate,
     pair_decayed_counts,
     recency,
     recency_aggregates,
     recency_columns,
-    rollup_decayed,
     sku_last_seen,
     sku_decayed_counts,
     user_decayed_counts,
@@ -71,9 +74,11 @@ from cartsignal.operators.pairs import (
 )
 from cartsignal.operators.quality import action_log_quality, sku_category_conflicts
 from cartsignal.operators.recommend import candidate_recall, follow_counts, unseen_item_candidates
-from cartsignal.operators.skus import sku_audience_stats, sku_brand_sales, sku_peak_day, sku_review_snapshot
+from cartsignal.operators.skus import audience_aggregates, sku_audience_stats, sku_brand_sales, sku_peak_day, sku_review_snapshot
 from cartsignal.operators.users import (
     age_bucket,
+    breadth_aggregates,
+    user_brand_stats,
     user_breadth_stats,
     user_order_timing,
     user_peak_days,

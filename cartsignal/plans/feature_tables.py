@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal import operators as ops
 from cartsignal.config import ACTION_TYPES, ADD_CART, DEFAULT, ORDER, DateWindow, FeatureConfig
+from cartsignal.functions import date_lit, fractional_days, in_window, ts_lit
 from cartsignal.operators.joins import sized_side
 from cartsignal.session import stored
 from cartsignal.sources import Tables, valid_actions
 
 PAIR = ["user_id", "sku_id"]
 COUNTS = [f"action_{i}" for i in ACTION_TYPES]
+#: Days that one number can mark.
+MARKED_DAYS = 63
 
 
 @dataclass
@@ -32,24 +36,62 @@ class PreparedWindow:
     clean: DataFrame  # the cleaned log, all times
     events: DataFrame  # cleaned events of the window, stored
     base: DataFrame  # pair summary of the window, with active days, decayed sums and repeat orders, stored
-    days: DataFrame  # (pair, day) counts of the window, stored
-    pair_decayed: DataFrame  # decayed pair sums over the sub-window, stored
-    lists: ops.Exclusions
+    cfg: FeatureConfig = DEFAULT
 
     @property
     def pair_counts(self) -> DataFrame:
         return self.base.select(*PAIR, *COUNTS)
 
     @property
-    def decayed(self) -> DataFrame:
-        return ops.decayed_events(self.events, self.window.end)
+    def days(self) -> DataFrame:
+        """(pair, day) counts of the window."""
+        return ops.pair_days(self.events, self.cfg)
 
+    @cached_property
+    def by_user(self) -> DataFrame:
+        """All that features need to know of each user, stored."""
+        return stored(_user_aggregates(self), "user-aggregates")
+
+    @cached_property
+    def by_sku(self) -> DataFrame:
+        """All that features need to know of each SKU's pairs, stored."""
+        return stored(_sku_aggregates(self), "sku-aggregates")
 
 
 def default_sub_window(window: DateWindow, days: int = 7) -> DateWindow:
     return DateWindow(max(window.start, window.end - dt.timedelta(days=days)), window.end)
 
 
+def _pair_base(events: DataFrame, window: DateWindow, sub: DateWindow, cfg: FeatureConfig) -> DataFrame:
+    """The pair summary with ``ui_active_days``, ``ui_decayed_action_i`` over ``sub`` and ``repeat_buynum``, in one aggregate.
+
+    Active days are marked as bits of a number, so that no table of pairs and days is needed. Distinct
+    orders, of which ``repeat_buynum`` is made, come in as further rows that hold nothing else.
+    """
+    back = F.datediff(date_lit(window.end), F.to_date("time")) - 1
+    weight = F.pow(F.lit(cfg.decay_base), fractional_days(F.col("time"), ts_lit(window.end)))
+    rows = events.select(
+        *PAIR, "time", "model_id", "type", "cate",
+        back.alias("back"), F.when(in_window("time", sub.start, sub.end), weight).alias("weight"), F.lit(False).alias("is_order"),
+    )
+    orders = events.where((F.col("type") == ORDER) & (F.col("cate") == cfg.target_cate)).distinct()
+    rows = rows.unionByName(orders.select(*PAIR, F.lit(True).alias("is_order")), allowMissingColumns=True)
+
+    def days_marked(word: int) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("back") % MARKED_DAYS)
+        marks = F.bit_or(F.when(F.floor(F.col("back") / MARKED_DAYS) == word, bit))
+        return F.coalesce(F.bit_count(marks), F.lit(0)).cast("long")
+
+    words = [days_marked(k) for k in range((window.days - 1) // MARKED_DAYS + 1)]
+    n_orders = F.count_if("is_order")
+    return rows.groupBy(*PAIR).agg(
+        *ops.pair_summary_aggregates(cfg),
+        sum(words[1:], words[0]).alias("ui_active_days"),
+        *[F.sum(F.when(F.col("type") == i, F.col("weight"))).alias(f"ui_decayed_action_{i}") for i in ACTION_TYPES],
+        F.when(n_orders >= 2, n_orders - 1).alias("repeat_buynum"),
+    )
+
+
 def prepare_window(
     tables: Tables,
     window: DateWindow,
@@ -58,20 +100,10 @@ def prepare_window(
     lists: ops.Exclusions | None = None,
 ) -> PreparedWindow:
     actions = valid_actions(tables.actions)
-    lists = lists or ops.exclusions(actions, cfg, as_of=window.end)
-    clean = ops.clean_actions(actions, cfg, lists=lists)
+    clean = ops.clean_actions(actions, cfg, as_of=window.end, lists=lists)
     events = stored(ops.action_window(clean, window.start, window.end), "window-events")
-    days = stored(ops.pair_days(events, cfg), "pair-days")
     sub = sub_window or default_sub_window(window)
-    decayed = stored(ops.pair_decayed_counts(ops.decayed_events(events, window.end, cfg), sub.start, sub.end), "pair-decayed")
-    # Joined here, where every side is grouped by pair already, the wide rows are never shuffled by pair again.
-    base = (
-        ops.pair_summary(events, cfg)
-        .join(days.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("ui_active_days")), PAIR)
-        .join(_prefixed(decayed, PAIR, "ui_decayed_"), PAIR, "left")
-        .join(ops.repeat_orders(events, cfg), PAIR, "left")
-    )
-    return PreparedWindow(window, sub, clean, events, stored(base, "pair-summary"), days, decayed, lists)
+    return PreparedWindow(window, sub, clean, events, stored(_pair_base(events, window, sub, cfg), "pair-summary"), cfg)
 
 
 def candidates(w: PreparedWindow) -> DataFrame:
@@ -79,77 +111,94 @@ def candidates(w: PreparedWindow) -> DataFrame:
     return w.base.where(F.col("target_events") > 0).select(*PAIR, F.col("target_events").alias("n_events"))
 
 
-def _prefixed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    return df.select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c not in keys])
-
-
 def _fill(df: DataFrame, cols: list[str], value) -> DataFrame:
     return df.fillna(value, subset=cols) if cols else df
 
 
+ORDER_GAPS = (("buy", ORDER), ops.ORDER_GAP_TYPES, ("mean",))
+CART_GAPS = (("addcart", ADD_CART), ops.CART_GAP_TYPES, ("mean", "std", "min", "max"))
+TIMING = ["aver_time", "var_time", "min_time", "max_time"]
+
+
+def _sums(columns: str, names: str) -> list[Column]:
+    return [F.sum(columns.format(i)).alias(names.format(i)) for i in ACTION_TYPES]
+
+
+def _user_aggregates(w: PreparedWindow) -> DataFrame:
+    """Per user: one aggregate over the user's pairs, and what only the events tell."""
+    pairs = w.base.groupBy("user_id").agg(
+        *_sums("action_{}", "user_action_{}"), *_sums("target_action_{}", "user_action_{}_cate"),
+        *_sums("ui_decayed_action_{}", "user_decayed_action_{}"), *ops.breadth_aggregates(),
+        *ops.recency_aggregates(), *ops.gap_aggregates(*ORDER_GAPS), *ops.gap_aggregates(*CART_GAPS), *ops.newcomer_aggregates(),
+    )
+    days = w.events.groupBy("user_id", F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max((F.col("cate") == w.cfg.target_cate).cast("int")).alias("is_target")
+    )
+    profile = ops.user_time_profile(w.events, w.window.end)
+    return (
+        pairs.join(profile.select("user_id", *ops.hour_share_columns(), *ops.weekday_share_columns(), *TIMING), "user_id")
+        .join(ops.user_peak_days(days, w.window.end, int(w.cfg.sentinel)), "user_id")
+        .join(ops.ranks_of_totals(w.base, ops.pair_total()), "user_id")
+        .join(ops.user_active_days(days), "user_id", "left")
+        .join(ops.user_brand_stats(w.events), "user_id", "left")
+    )
+
+
+def _sku_aggregates(w: PreparedWindow) -> DataFrame:
+    return w.base.groupBy("sku_id").agg(
+        *_sums("action_{}", "product_action_{}"), *_sums("target_action_{}", "_target_{}"),
+        *_sums("ui_decayed_action_{}", "product_decayed_action_{}"), *ops.audience_aggregates(), ops.last_seen_aggregate(w.window.end),
+    )
+
+
 def user_feature_table(w: PreparedWindow, users: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """One row per user with events in the window: action mix, target-category mix,
     hour and weekday shares, peak days, order timing, breadth, recent decayed
     activity and the static profile."""
-    end = w.window.end
-    mix = ops.user_action_mix(w.pair_counts)
-    cate = ops.user_category_mix(w.base)
-    profile = ops.user_time_profile(w.events, end)
-    decayed = _prefixed(ops.rollup_decayed(w.pair_decayed, "user_id"), ["user_id"], "user_decayed_")
-    timing = profile.select(
-        "user_id", *ops.hour_share_columns(), *ops.weekday_share_columns(), "aver_time", "var_time", "min_time", "max_time"
+    known = w.by_user.columns
+    shares = [c for c in known if c.startswith(("hour_", "week"))]
+    peaks = [c for c in known if "_peak_" in c]
+    spread = [f"user_action_{i}_{s}" for i in ACTION_TYPES for s in ("avg", "min", "max", "std")]
+    brands = ["product_count", "brand_count", "sku_brand_mean", "sku_brand_max", "sku_brand_min", "sku_brand_std"]
+    decayed = [f"user_decayed_{c}" for c in COUNTS]
+    table = w.by_user.select(
+        "user_id", *ops.mix_columns("user"), *ops.mix_columns("user", "_cate"), *shares, *TIMING, *peaks,
+        # Breadth is only told of users with a branded event.
+        *[F.when(F.col("product_count").isNotNull(), F.col(c)).alias(c) for c in spread], *brands, *decayed,
     )
-    table = (
-        mix.join(cate, "user_id", "left")
-        .join(timing, "user_id", "left")
-        .join(ops.user_peak_days(w.days, end, int(cfg.sentinel)), "user_id", "left")
-        .join(ops.user_breadth_stats(w.pair_counts, w.events), "user_id", "left")
-        .join(decayed, "user_id", "left")
-        .join(ops.user_profile(users, end), "user_id", "left")
-    )
-    counts = [c for c in cate.columns if c.startswith("user_action_") and not c.endswith("ratio")]
-    counts += [c for c in decayed.columns if c != "user_id"]
-    return _fill(table, counts, 0)
+    return _fill(table, decayed, 0).join(ops.user_profile(users, w.window.end), "user_id", "left")
 
 
 def sku_feature_table(w: PreparedWindow, products: DataFrame, comments: DataFrame, cfg: FeatureConfig = DEFAULT) -> DataFrame:
     """One row per SKU with events in the window: action mix, conversions, audience
     spread, peak day, review snapshot, brand sales and recent decayed activity."""
     end = w.window.end
-    decayed = _prefixed(ops.rollup_decayed(w.pair_decayed, "sku_id"), ["sku_id"], "product_decayed_")
+    days = w.events.groupBy("sku_id", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    decayed = [f"product_decayed_{c}" for c in COUNTS]
+    spread = [f"product_action_{i}_{s}" for i in ACTION_TYPES for s in ("avg", "min", "max", "std")]
     table = (
-        ops.sku_action_mix(w.pair_counts)
-        .join(ops.sku_conversion(w.base), "sku_id", "left")
-        .join(ops.sku_audience_stats(w.pair_counts), "sku_id", "left")
-        .join(ops.sku_peak_day(w.days, end), "sku_id", "left")
+        w.by_sku.select("sku_id", *ops.mix_columns("product", conversions=False), *ops.sku_conversion_columns("_target_"), *spread, "user_count", *decayed)
+        .join(ops.sku_peak_day(days, end), "sku_id", "left")
         .join(ops.sku_review_snapshot(comments, end, cfg), "sku_id", "left")
         .join(ops.sku_brand_sales(w.clean, products, cfg, as_of=end), "sku_id", "left")
-        .join(decayed, "sku_id", "left")
     )
-    return _fill(table, ["brand_sales"] + [c for c in decayed.columns if c != "sku_id"], 0)
-
-
-ORDER_GAPS = (("buy", ORDER), ops.ORDER_GAP_TYPES, ("mean",))
-CART_GAPS = (("addcart", ADD_CART), ops.CART_GAP_TYPES, ("mean", "std", "min", "max"))
+    table = table.select(*[c for c in table.columns if c not in decayed], *decayed)
+    return _fill(table, ["brand_sales", *decayed], 0)
 
 
 def pair_user_aggregates(w: PreparedWindow) -> DataFrame:
     """Per user, what pair features need from all pairs of the user: sums, means, active days, and the rank of every total."""
-    user_aggs = (
-        ops.share_rank_aggregates() + ops.recency_aggregates() + ops.vs_user_mean_aggregates()
-        + ops.gap_aggregates(*ORDER_GAPS) + ops.gap_aggregates(*CART_GAPS) + ops.newcomer_aggregates()
-    )
-    return (
-        w.base.groupBy("user_id").agg(*user_aggs)
-        .join(ops.ranks_of_totals(w.base, ops.pair_total()), "user_id")
-        .join(ops.user_active_days(w.days), "user_id", "left")
+    gaps = [c for c in w.by_user.columns if c.startswith("_u_")]
+    return w.by_user.select(
+        "user_id", *gaps, "user_active_days", "user_cate_active_days",
+        *[F.col(f"user_action_{i}").alias(f"_u_sum_{i}") for i in ACTION_TYPES],
+        *[F.col(f"user_action_{i}_avg").alias(f"_u_avg_{i}") for i in ACTION_TYPES],
     )
 
 
 def pair_sku_aggregates(w: PreparedWindow) -> DataFrame:
     """Per SKU, what pair features need from all pairs of the SKU."""
-    audience = ops.sku_audience_stats(w.pair_counts).select("sku_id", *[F.col(f"product_action_{i}_avg").alias(f"_s_avg_{i}") for i in ACTION_TYPES])
-    return audience.join(ops.sku_last_seen(w.base, w.window.end), "sku_id")
+    return w.by_sku.select("sku_id", *[F.col(f"product_action_{i}_avg").alias(f"_s_avg_{i}") for i in ACTION_TYPES], "days_togo_product")
 
 
 def pair_columns(joined: DataFrame, end: dt.date, cfg: FeatureConfig, *more: str) -> DataFrame:
@@ -186,6 +235,5 @@ def pair_feature_table(w: PreparedWindow, cfg: FeatureConfig = DEFAULT) -> DataF
     per user and one per SKU (never a window over a user's pairs, which a user with a huge
     number of SKUs would crowd into one task).
     """
-    users, skus = stored(pair_user_aggregates(w), "user-aggregates"), stored(pair_sku_aggregates(w), "sku-aggregates")
-    joined = w.base.join(sized_side(skus, cfg.broadcast_max_rows), "sku_id").join(users, "user_id")
+    joined = w.base.join(sized_side(pair_sku_aggregates(w), cfg.broadcast_max_rows), "sku_id").join(pair_user_aggregates(w), "user_id")
     return pair_columns(joined, w.window.end, cfg)

@@ -1,12 +1,15 @@
 """The feature tables compute their columns in one pass over shared aggregates; each
 column must equal what the standalone operator returns for the same window."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartsignal import jobs, operators as ops
-from cartsignal.config import FEATURE_WINDOW, SUB_WINDOW
-from cartsignal.plans.feature_tables import pair_feature_table, prepare_window, sku_feature_table, user_feature_table
+from cartsignal.config import FEATURE_WINDOW, SUB_WINDOW, DateWindow
+from cartsignal.plans.feature_tables import _pair_base, pair_feature_table, prepare_window, sku_feature_table, user_feature_table
+from golden import golden_tables
 
 PAIR = ["user_id", "sku_id"]
 
@@ -77,3 +80,16 @@ def test_sku_table_columns(window):
     decayed = ops.sku_decayed_counts(w.events.transform(lambda e: ops.decayed_events(e, FEATURE_WINDOW.end)), SUB_WINDOW.start, SUB_WINDOW.end)
     renamed = decayed.select("sku_id", *[F.col(c).alias(f"product_decayed_{c}") for c in decayed.columns if c != "sku_id"])
     _same(table, renamed, ["sku_id"])
+
+
+def test_pair_base_of_a_long_window_is_one_aggregate(spark):
+    """All rows are made up for the test."""
+    days = [dt.date(2016, 1, 1) + dt.timedelta(days=k) for k in range(0, 100, 3)]
+    log = [(900, 10, f"{day} {hour}:00:00", None, 1, 8, 100) for day in days for hour in ("09", "21")]
+    log += [(900, 10, f"2016-04-0{k} 12:00:00", None, 4, 8, 100) for k in (1, 2, 2, 3)]  # one order row comes twice
+    w = prepare_window(golden_tables(spark, log), DateWindow(dt.date(2016, 1, 1), dt.date(2016, 4, 11)))
+    pair = w.base.where("user_id = 900 AND sku_id = 10").first()
+    assert pair.ui_active_days == len({*days, *(dt.date(2016, 4, k) for k in (1, 2, 3))})
+    assert (pair.repeat_buynum, pair.action_1, pair.action_4) == (2, 2 * len(days), 4)
+    plan = _pair_base(w.events, w.window, w.sub_window, w.cfg)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
