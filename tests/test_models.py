@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from cartsignal import jobs
+from cartsignal.plans import model
 from cartsignal.plans.model import cross_validate, evaluate_predictions, squashed, stratified_folds, train_purchase_model
 
 
@@ -80,3 +81,10 @@ def test_predicted_buyers_are_candidates(spark, data_root):
     assert found and len(pairs) == len(found) and pairs < candidates
     assert all(0 < r.probability <= 1 and 0 <= r.user_probability <= 1 for r in found)
     assert len({r.user_probability for r in found}) <= len({r.user_id for r in found})
+
+
+def test_no_task_holds_many_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 100)
+    rows = model.in_small_parts(spark.range(0, 2000, 1, 2))
+    assert rows.count() == 2000
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 110
