@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartsignal.config import FeatureConfig
 from cartsignal.operators import recommend
@@ -91,3 +92,12 @@ def test_screening_matches_brute_force(spark, monkeypatch):
         steps = [abs(sum(x[w] for w in x if w <= v) / len(old) - sum(y[w] for w in y if w <= v) / len(new)) for v in {*x, *y}] if old and new else []
         assert found[name] == (len(old), len(new), pytest.approx(auc), pytest.approx(max(steps)) if steps else None), name
     assert found["one"][2] == 0.5
+
+
+def test_screened_values_are_counted_by_batch(spark):
+    values = [0.5, 0.5000001, 0.5, -0.0000001, 0.0, 0.0000005, 1e12, None] * 100
+    rows = spark.createDataFrame([(v,) for v in values], "x double").coalesce(1)
+    counts = screening._value_counts(rows, ["x"], {"scored": F.lit(True)})
+    assert counts.count() <= 8
+    found = {r.value: r.n for r in counts.groupBy("value").agg(F.sum("scored").alias("n")).collect()}
+    assert found == {0.5: 300, 0.0: 200, 0.000001: 100, 1e12: 100}
